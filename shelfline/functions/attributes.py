@@ -136,7 +136,9 @@ def tidy_pack(phrase: Column) -> Column:
     for offers and by ' x ' otherwise ('2 x 10pcs' -> '2 x 10',
     'Pack of 6' -> '6', '3+1' -> '3 + 1', '6s' -> '6')."""
     nums = F.regexp_extract_all(phrase, F.lit("[0-9]+"), F.lit(0))
-    return F.array_join(nums, F.when(F.position(F.lit("+"), phrase) > 0, " + ").otherwise(" x "))
+    return F.when(F.position(F.lit("+"), phrase) > 0, F.array_join(nums, " + ")).otherwise(
+        F.array_join(nums, " x ")
+    )
 
 
 def tidy_pack_text(phrases: Column) -> Column:
