@@ -96,19 +96,17 @@ def resume_from_bookmark(pages: DataFrame, bookmark_root: str, job: str, out_pat
     selected = selected.select("page_id", "source", "run_id", "fetched_at")
     selected.write.mode("overwrite").parquet(out_path)
     done = spark.read.parquet(out_path)
-    newest = done.agg(F.max("fetched_at").alias("m")).first()["m"]
-    if newest is not None:
-        advanced = spark.createDataFrame([(job, newest)], "name string, t timestamp").select(
-            "name", F.lit(None).cast("string").alias("context"),
-            utc_text(F.col("t"), spark).alias("last_update"),
-        )
+    advanced = done.agg(F.max("fetched_at").alias("t")).filter(F.col("t").isNotNull()).select(
+        F.lit(job).alias("name"), utc_text(F.col("t"), spark).alias("last_update")
+    )
+    if not advanced.isEmpty():
         if marks is None:
-            new_marks = advanced
+            new_marks = advanced.select("name", F.lit(None).cast("string").alias("context"), "last_update")
         else:
             kept = marks.filter(F.col("name") != job)
             old = marks.filter(F.col("name") == job).select("name", "context")
             new_marks = kept.unionByName(
-                advanced.drop("context").join(old, "name", "left").select("name", "context", "last_update")
+                advanced.join(old, "name", "left").select("name", "context", "last_update")
             )
         write_version(new_marks, bookmark_root)
     return done
