@@ -117,3 +117,27 @@ def resume_from_bookmark_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_version(table(spark, tables_dir, "job_bookmarks"), root)
     pages = table(spark, tables_dir, "fetched_pages")
     return resume_from_bookmark(pages, root, "listing_refresh", fresh_dir(spark, "resumed_pages"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+READ_CONTEXT_SQL = """
+SELECT j.name, coalesce(b.context, '0') AS context
+FROM (SELECT DISTINCT job_name AS name FROM backfill_ranges) j LEFT JOIN job_bookmarks b USING (name)
+"""
+
+UPSERT_CONTEXT_SQL = """
+WITH w AS (SELECT name, context, updated_at FROM (
+             SELECT *, row_number() OVER (PARTITION BY name ORDER BY updated_at DESC, update_id DESC) AS rn
+             FROM bookmark_updates) WHERE rn = 1)
+SELECT coalesce(b.name, w.name) AS name,
+       CASE WHEN w.name IS NOT NULL THEN w.context ELSE b.context END AS context,
+       CASE WHEN w.name IS NOT NULL THEN strftime(timezone('UTC', w.updated_at), '%Y-%m-%d %H:%M:%S')
+            ELSE b.last_update END AS last_update
+FROM job_bookmarks b FULL OUTER JOIN w ON b.name = w.name
+"""
+
+RESUME_FROM_BOOKMARK_SQL = """
+WITH b AS (SELECT max(try_strptime(last_update || ' +0000', '%Y-%m-%d %H:%M:%S %z')) AS t
+           FROM job_bookmarks WHERE name = 'listing_refresh')
+SELECT page_id, source, run_id, fetched_at FROM fetched_pages, b WHERE b.t IS NULL OR fetched_at > b.t
+"""

@@ -154,3 +154,42 @@ def flag_private_label_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "source", "match_key", "ingestion_date",
         is_private_label(F.col("match_key"), F.col("source")).alias("is_private_label"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+DROP_UNNAMED_SQL = """
+SELECT * FROM raw_listings WHERE product_name IS NOT NULL AND NOT (source = 'L' AND product_name = '0')
+"""
+
+UNION_BATCHES_SQL = """
+SELECT source, category, product_name, price_original, price_discount, size_label, origin, NULL AS product_url
+FROM raw_listings WHERE source = 'C'
+UNION ALL
+SELECT source, category, product_name, price_original, price_discount, NULL, NULL, product_url
+FROM raw_listings WHERE source = 'L'
+UNION ALL
+SELECT source, category, product_name, price_original, NULL, NULL, NULL, NULL
+FROM raw_listings WHERE source = 'S'
+"""
+
+MAP_DEPARTMENTS_SQL = """
+WITH pairs AS (SELECT DISTINCT source, category FROM raw_listings),
+rules AS (SELECT source, lower(trim(category)) AS k, min(department) AS department FROM dept_taxonomy GROUP BY ALL)
+SELECT p.source, p.category, r.department FROM pairs p
+LEFT JOIN rules r ON r.source = p.source AND r.k = lower(trim(p.category))
+"""
+
+FLAG_PRIVATE_LABEL_SQL = """
+SELECT source, match_key, ingestion_date,
+  coalesce(CASE source WHEN 'C' THEN starts_with(match_key, 'NORTHMART')
+                       WHEN 'L' THEN starts_with(match_key, 'PALMGROVE')
+                       WHEN 'S' THEN starts_with(match_key, 'CEDARLINE') END, false) AS is_private_label
+FROM catalog_snapshot
+"""
+
+NORMALIZE_COLUMNS_SQL = """
+SELECT source AS SOURCE, category AS CATEGORY, product_name AS PRODUCT_NAME, price_original AS PRICE_ORIGINAL,
+       price_discount AS PRICE_DISCOUNT, size_label AS SIZE_LABEL, origin AS ORIGIN, product_url AS PRODUCT_URL,
+       run_id AS RUN_ID, strftime(timezone('UTC', scraped_at), '%Y-%m-%d %H:%M:%S') AS SCRAPED_AT
+FROM raw_listings
+"""

@@ -293,3 +293,12 @@ def coalesce_attributes_job(spark, tables_dir):
 
 def strip_attributes_job(spark, tables_dir):
     return _chain_columns(spark, tables_dir).select("source", "product_name", "dimension", "stripped")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+PARSE_PRICES_SQL = """
+SELECT price_original, price_discount,
+  TRY_CAST(nullif(replace(regexp_extract(price_original, '[0-9]{1,3}(?:,[0-9]{3})+(?:\\.[0-9]+)?|[0-9]+(?:\\.[0-9]+)?', 0), ',', ''), '') AS DECIMAL(12,2)) AS price_original_value,
+  TRY_CAST(nullif(replace(regexp_extract(price_discount, '[0-9]{1,3}(?:,[0-9]{3})+(?:\\.[0-9]+)?|[0-9]+(?:\\.[0-9]+)?', 0), ',', ''), '') AS DECIMAL(12,2)) AS price_discount_value
+FROM raw_listings
+"""

@@ -249,3 +249,94 @@ def approx_price_quantiles(history: DataFrame) -> DataFrame:
 
 def approx_price_quantiles_job(spark, tables_dir):
     return approx_price_quantiles(snapshot(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each report stated directly in SQL over the snapshot table; tests compare
+# the Spark jobs with these.
+PRICE_CHANGES_SQL = """
+WITH loads AS (
+  SELECT source, match_key, strptime(ingestion_date, '%Y-%m-%d %H:%M:%S %z') AS ingested_at,
+         min(TRY_CAST(price_original AS DECIMAL(12,2))) AS price
+  FROM catalog_snapshot WHERE TRY_CAST(price_original AS DECIMAL(12,2)) IS NOT NULL
+  GROUP BY ALL),
+seq AS (SELECT *, lag(price) OVER (PARTITION BY source, match_key ORDER BY ingested_at) AS previous_price FROM loads)
+SELECT source, match_key, ingested_at, previous_price, price FROM seq
+WHERE previous_price IS NOT NULL AND previous_price <> price
+"""
+
+LATEST_LISTING_PER_PRODUCT_SQL = """
+SELECT source, match_key, product_name, price, ingested_at FROM (
+  SELECT source, match_key, product_name, TRY_CAST(price_original AS DECIMAL(12,2)) AS price,
+         strptime(ingestion_date, '%Y-%m-%d %H:%M:%S %z') AS ingested_at,
+         row_number() OVER (PARTITION BY source, match_key
+           ORDER BY strptime(ingestion_date, '%Y-%m-%d %H:%M:%S %z') DESC NULLS LAST,
+                    TRY_CAST(price_original AS DECIMAL(12,2)) ASC NULLS LAST, product_name ASC) AS rn
+  FROM catalog_snapshot) WHERE rn = 1
+"""
+
+DEPARTMENT_PRICE_SUMMARY_SQL = """
+SELECT source, department, TRY_CAST(substr(ingestion_date, 1, 10) AS DATE) AS day, count(*) AS listings,
+       min(TRY_CAST(price_original AS DECIMAL(12,2))) AS min_price,
+       max(TRY_CAST(price_original AS DECIMAL(12,2))) AS max_price,
+       avg(TRY_CAST(price_original AS DECIMAL(12,2)))::DOUBLE AS avg_price
+FROM catalog_snapshot GROUP BY ALL
+"""
+
+PRIVATE_LABEL_SHARE_SQL = """
+SELECT source, department, count(DISTINCT match_key) AS products,
+       count(DISTINCT match_key) FILTER (WHERE comments = 'WHITE-LABEL-PRODUCT') AS private_products,
+       (count(DISTINCT match_key) FILTER (WHERE comments = 'WHITE-LABEL-PRODUCT'))::DOUBLE
+         / count(DISTINCT match_key) AS share
+FROM catalog_snapshot GROUP BY ALL
+"""
+
+CROSS_SOURCE_MATCHES_SQL = """
+SELECT match_key, count(DISTINCT source) AS sources,
+       min(TRY_CAST(price_original AS DECIMAL(12,2))) AS min_price,
+       max(TRY_CAST(price_original AS DECIMAL(12,2))) AS max_price
+FROM catalog_snapshot GROUP BY match_key HAVING count(DISTINCT source) >= 2
+"""
+
+DISCOUNT_DEPTH_SQL = """
+WITH p AS (SELECT source, category, TRY_CAST(price_original AS DECIMAL(12,2)) AS o,
+                  TRY_CAST(price_discount AS DECIMAL(12,2)) AS d FROM catalog_snapshot),
+f AS (SELECT *, coalesce(o IS NOT NULL AND d IS NOT NULL AND d > 0 AND d < o, false) AS disc FROM p)
+SELECT source, category, count(*) AS rows, count(*) FILTER (WHERE disc) AS discounted,
+       avg(CASE WHEN disc THEN ((o - d) / o * 100)::DOUBLE END) AS avg_discount_pct
+FROM f GROUP BY ALL
+"""
+
+UNIT_PRICE_LEADERS_SQL = """
+WITH r AS (
+  SELECT department, size_unit, source, match_key,
+         min(TRY_CAST(price_original AS DECIMAL(12,2))::DOUBLE / TRY_CAST(size_value AS DOUBLE)) AS unit_price
+  FROM catalog_snapshot
+  WHERE department IS NOT NULL AND size_unit IS NOT NULL
+    AND TRY_CAST(price_original AS DECIMAL(12,2)) IS NOT NULL AND TRY_CAST(size_value AS DOUBLE) > 0
+  GROUP BY ALL),
+k AS (SELECT *, row_number() OVER (PARTITION BY department, size_unit
+                                   ORDER BY unit_price, source, match_key) AS rank FROM r)
+SELECT department, size_unit, CAST(rank AS INTEGER) AS rank, source, match_key, unit_price FROM k WHERE rank <= 3
+"""
+
+PRODUCT_CHURN_SQL = """
+WITH p AS (SELECT DISTINCT source, TRY_CAST(substr(ingestion_date, 1, 10) AS DATE) AS day, match_key FROM catalog_snapshot),
+d AS (SELECT source, day, lag(day) OVER (PARTITION BY source ORDER BY day) AS prev_day
+      FROM (SELECT DISTINCT source, day FROM p))
+SELECT d.source, d.day,
+  (SELECT count(*) FROM p WHERE p.source = d.source AND p.day = d.day) AS products,
+  (SELECT count(*) FROM p WHERE p.source = d.source AND p.day = d.day AND NOT EXISTS (
+      SELECT 1 FROM p q WHERE q.source = d.source AND q.day = d.prev_day AND q.match_key = p.match_key)) AS new_products,
+  (SELECT count(*) FROM p q WHERE q.source = d.source AND q.day = d.prev_day AND NOT EXISTS (
+      SELECT 1 FROM p WHERE p.source = d.source AND p.day = d.day AND p.match_key = q.match_key)) AS dropped_products
+FROM d
+"""
+
+LOAD_COVERAGE_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT source, TRY_CAST(substr(ingestion_date, 1, 10) AS DATE) AS day FROM catalog_snapshot
+           WHERE TRY_CAST(substr(ingestion_date, 1, 10) AS DATE) IS NOT NULL),
+s AS (SELECT source, min(day) AS lo, max(day) AS hi FROM d GROUP BY source),
+c AS (SELECT source, CAST(unnest(generate_series(lo + 1, hi - 1, INTERVAL 1 DAY)) AS DATE) AS day FROM s WHERE hi - lo > 1)
+SELECT source, day FROM c WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.source = c.source AND d.day = c.day)
+"""
