@@ -35,7 +35,6 @@ JOBS = {
     "clean_promo_listings": cleaning.clean_promo_listings_job,
     "clean_simple_listings": cleaning.clean_simple_listings_job,
     "replay_saved_extract": tables.replay_saved_extract_job,
-    "load_snapshot": tables.load_snapshot_job,
     "resume_from_bookmark": bookmarks.resume_from_bookmark_job,
     "stream_ingest_pages": streaming.stream_ingest_pages_job,
     "load_audit": audit.load_audit_job,
@@ -56,8 +55,6 @@ JOBS = {
     "stage_tsv": tables.stage_tsv_job,
     "sink_partitioned": tables.sink_partitioned_job,
     "load_replace": tables.load_replace_job,
-    "append_by_name": tables.append_by_name_job,
-    "append_evolve": tables.append_evolve_job,
     "union_batches": conform.union_batches_job,
     "dedup_snapshot": tables.dedup_snapshot_job,
     "next_file_version": audit.next_file_version_job,

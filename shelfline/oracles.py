@@ -29,9 +29,6 @@ ORACLE_SQL = {
     "upsert_context": bookmarks.UPSERT_CONTEXT_SQL,
     "resume_from_bookmark": bookmarks.RESUME_FROM_BOOKMARK_SQL,
     "dedup_snapshot": tables.DEDUP_SNAPSHOT_SQL,
-    "append_by_name": tables.APPEND_BY_NAME_SQL,
-    "append_evolve": tables.APPEND_EVOLVE_SQL,
-    "load_snapshot": tables.LOAD_SNAPSHOT_SQL,
     "order_by_ingestion": tables.ORDER_BY_INGESTION_SQL,
     "sink_partitioned": tables.SINK_PARTITIONED_SQL,
     "replay_saved_extract": tables.REPLAY_SAVED_EXTRACT_SQL,

@@ -83,10 +83,11 @@ def _norm(v):
     return v
 
 
-def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    pdf = pdf[columns]
-    out = [tuple(_norm(v) for v in row) for row in pdf.itertuples(index=False, name=None)]
-    return sorted(out, key=repr)
+def duck_rows(con: duckdb.DuckDBPyConnection, sql: str) -> tuple[list[str], list[tuple]]:
+    """Column names and rows of ``sql`` as plain Python values."""
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
@@ -95,11 +96,15 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return cols, sorted(records, key=repr)
 
 
-def assert_same_rows(spark_df, duck_pdf: pd.DataFrame):
+def assert_same_rows(spark_df, duck: tuple[list[str], list[tuple]]):
+    """The Spark result and the DuckDB rows are the same bag of rows over
+    the Spark result's columns."""
     cols, got = spark_rows(spark_df)
-    missing = [c for c in cols if c not in duck_pdf.columns]
+    duck_cols, duck_data = duck
+    missing = [c for c in cols if c not in duck_cols]
     assert not missing, f"reference lacks columns {missing}"
-    want = rows_of(duck_pdf, cols)
+    idx = [duck_cols.index(c) for c in cols]
+    want = sorted((tuple(_norm(row[i]) for i in idx) for row in duck_data), key=repr)
     assert len(got) == len(want), f"row counts differ: {len(got)} vs {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"first difference:\n spark  {g}\n duckdb {w}"

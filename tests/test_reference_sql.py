@@ -7,7 +7,7 @@ import pytest
 
 from shelfline.jobs import JOBS
 from shelfline.oracles import ORACLE_SQL
-from tests.conftest import assert_same_rows, duck_for
+from tests.conftest import assert_same_rows, duck_for, duck_rows
 
 # Jobs whose result is a written-and-read-back table compare its content.
 NAMES = sorted(ORACLE_SQL)
@@ -19,6 +19,6 @@ def test_job_matches_reference_sql(spark, name, folder):
     import os
     base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     con = duck_for(base)
-    want = con.execute(ORACLE_SQL[name]).df()
+    want = duck_rows(con, ORACLE_SQL[name])
     got = JOBS[name](spark, base)
     assert_same_rows(got, want)
