@@ -83,7 +83,10 @@ def fold_ascii(c: Column) -> Column:
 
 
 def protect_size_labels(c: Column) -> Column:
-    """Spell the digit of 'size N' / 'stage N' so it is not read as a measure."""
+    """Spell the digit of 'size N' / 'stage N' so it is not read as a measure.
+
+    One rewrite per digit; titles without either word (nearly all) skip
+    them after a single case-insensitive search."""
     out = c
     for digit, word in enumerate(DIGIT_WORDS):
         out = F.regexp_replace(
@@ -91,7 +94,9 @@ def protect_size_labels(c: Column) -> Column:
             rf"(?i)(?<![\p{{L}}\p{{N}}_])(size|stage)({WS}+){digit}(?![0-9.\p{{L}}])",
             rf"$1$2{word}",
         )
-    return out
+    lowered = F.lower(c)
+    mentions = (F.position(F.lit("size"), lowered) > 0) | (F.position(F.lit("stage"), lowered) > 0)
+    return F.when(mentions, out).otherwise(c)
 
 
 NUMBER_TOKEN = r"[0-9]+(?:\.[0-9]+)?"
