@@ -5,7 +5,7 @@ the Parquet tables ``<tables_dir>/<name>.parquet``.
 """
 
 from shelfline.operators import audit, bookmarks, conform, extract, tables
-from shelfline.plans import cleaning, dates_jobs, ingest, reports
+from shelfline.plans import cleaning, dates_jobs, ingest, quality, reports
 from shelfline.sources import pages, responses, staged
 from shelfline.streaming import jobs as streaming
 
@@ -85,4 +85,6 @@ JOBS = {
     "late_listing_report": audit.late_listing_report_job,
     "log_level_counts": staged.log_level_counts_job,
     "quarantine_stage_rows": audit.quarantine_stage_rows_job,
+    "price_index": reports.price_index_job,
+    "attribute_coverage": quality.attribute_coverage_job,
 }

@@ -43,4 +43,5 @@ ORACLE_SQL = {
     "unit_price_leaders": reports.UNIT_PRICE_LEADERS_SQL,
     "product_churn": reports.PRODUCT_CHURN_SQL,
     "load_coverage_gaps": reports.LOAD_COVERAGE_GAPS_SQL,
+    "price_index": reports.PRICE_INDEX_SQL,
 }

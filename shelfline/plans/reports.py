@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.attributes import parse_price
 from shelfline.profiles import PRIVATE_LABEL_COMMENT
-from shelfline.session import parse_offset_instant, table
+from shelfline.session import parse_offset_instant, small_side, table
 
 PRODUCT = ("source", "match_key")
 
@@ -215,6 +215,56 @@ def load_coverage_gaps_job(spark, tables_dir):
     return load_coverage_gaps(snapshot(spark, tables_dir))
 
 
+# ---------------------------------------------------------------- price index
+def price_index(history: DataFrame) -> DataFrame:
+    """Daily chained price index per source and department.
+
+    A product's price on a load day is its smallest readable positive
+    price that day.  For each load day of a source after its first, the
+    products of a department priced on both that day and the source's
+    previous load day are matched; ``ratio`` is the geometric mean of their
+    price relatives (a Jevons index) and ``chained_index`` multiplies the
+    ratios of all days so far, starting from 1 on the source's first load
+    day.  Days without a matched product carry the index unchanged and are
+    not listed.  Rows without a department are left out.
+
+    Prices are pre-aggregated to one row per product and day before the
+    day-to-day equi-join, and the join key holds the product, so a large
+    department spreads over many tasks; only the per-day aggregate (days x
+    departments rows) is windowed.
+    """
+    p = price()
+    daily = (
+        history.filter(F.col("department").isNotNull())
+        .select("source", "department", "match_key", load_day().alias("day"), p.alias("p"))
+        .filter(F.col("day").isNotNull() & (F.col("p") > 0))
+        .groupBy("source", "department", "match_key", "day").agg(F.min("p").alias("price"))
+    )
+    load_days = history.select("source", load_day().alias("day")).filter(F.col("day").isNotNull()).distinct()
+    prev = load_days.withColumn("prev_day", F.lag("day").over(Window.partitionBy("source").orderBy("day")))
+    today = daily.join(small_side(prev), ["source", "day"])
+    before = daily.select(
+        "source", "department", "match_key", F.col("day").alias("prev_day"), F.col("price").alias("prev_price")
+    )
+    pairs = today.join(before, ["source", "department", "match_key", "prev_day"])
+    per_day = pairs.groupBy("source", "department", "day").agg(
+        F.count("*").alias("matched_products"),
+        F.avg(F.ln(F.col("price").cast("double") / F.col("prev_price").cast("double"))).alias("log_ratio"),
+    )
+    running = Window.partitionBy("source", "department").orderBy("day").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return per_day.select(
+        "source", "department", "day", "matched_products",
+        F.exp("log_ratio").alias("ratio"),
+        F.exp(F.sum("log_ratio").over(running)).alias("chained_index"),
+    )
+
+
+def price_index_job(spark, tables_dir):
+    return price_index(snapshot(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- sketches
 HLL_LG_K = 14
 
@@ -340,3 +390,30 @@ s AS (SELECT source, min(day) AS lo, max(day) AS hi FROM d GROUP BY source),
 c AS (SELECT source, CAST(unnest(generate_series(lo + 1, hi - 1, INTERVAL 1 DAY)) AS DATE) AS day FROM s WHERE hi - lo > 1)
 SELECT source, day FROM c WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.source = c.source AND d.day = c.day)
 """
+
+PRICE_INDEX_SQL = """
+WITH priced AS (
+  SELECT source, department, match_key, TRY_CAST(substr(ingestion_date, 1, 10) AS DATE) AS day,
+         TRY_CAST(price_original AS DECIMAL(12,2)) AS p
+  FROM catalog_snapshot WHERE department IS NOT NULL),
+daily AS (
+  SELECT source, department, match_key, day, min(p) AS price FROM priced
+  WHERE day IS NOT NULL AND p > 0 GROUP BY ALL),
+days AS (
+  SELECT DISTINCT source, TRY_CAST(substr(ingestion_date, 1, 10) AS DATE) AS day FROM catalog_snapshot),
+prev AS (
+  SELECT source, day, lag(day) OVER (PARTITION BY source ORDER BY day) AS prev_day FROM days WHERE day IS NOT NULL),
+pairs AS (
+  SELECT t.source, t.department, t.day, t.price, b.price AS prev_price
+  FROM daily t JOIN prev USING (source, day)
+  JOIN daily b ON b.source = t.source AND b.department = t.department AND b.match_key = t.match_key
+   AND b.day = prev.prev_day),
+per_day AS (
+  SELECT source, department, day, count(*) AS matched_products,
+         avg(ln(CAST(price AS DOUBLE) / CAST(prev_price AS DOUBLE))) AS log_ratio
+  FROM pairs GROUP BY ALL)
+SELECT source, department, day, matched_products, exp(log_ratio) AS ratio,
+       exp(sum(log_ratio) OVER (PARTITION BY source, department ORDER BY day
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS chained_index
+FROM per_day
+"""
