@@ -8,7 +8,7 @@ write never leaves a half-updated table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.session import fresh_dir, parse_utc, table, utc_text
@@ -77,10 +77,23 @@ def upsert_context_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_version(upsert_context(current, table(spark, tables_dir, "bookmark_updates")), root)
 
 
+# Bookmark times are UTC text to the second; a fraction of a second follows
+# only when the instant has one, so an advanced bookmark equals the latest
+# fetch exactly and a rerun does not select that fetch again.
+BOOKMARK_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+
+
+def bookmark_text(ts: Column, spark: SparkSession) -> Column:
+    whole = F.unix_micros(ts) % 1_000_000 == 0
+    return F.when(whole, utc_text(ts, spark)).otherwise(utc_text(ts, spark, "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+
+
 def bookmark_instant(bookmarks: DataFrame, job: str):
     """The job's bookmark as a UTC instant, or None (missing row, NULL or
     unreadable text).  One scalar comes to the driver."""
-    row = bookmarks.filter(F.col("name") == job).select(parse_utc(F.col("last_update")).alias("t")).first()
+    row = bookmarks.filter(F.col("name") == job).select(
+        parse_utc(F.col("last_update"), BOOKMARK_FORMAT).alias("t")
+    ).first()
     return row["t"] if row else None
 
 
@@ -97,7 +110,7 @@ def resume_from_bookmark(pages: DataFrame, bookmark_root: str, job: str, out_pat
     selected.write.mode("overwrite").parquet(out_path)
     done = spark.read.parquet(out_path)
     advanced = done.agg(F.max("fetched_at").alias("t")).filter(F.col("t").isNotNull()).select(
-        F.lit(job).alias("name"), utc_text(F.col("t"), spark).alias("last_update")
+        F.lit(job).alias("name"), bookmark_text(F.col("t"), spark).alias("last_update")
     )
     if not advanced.isEmpty():
         if marks is None:
