@@ -79,7 +79,7 @@ def department_price_summary(history: DataFrame) -> DataFrame:
     p = price()
     return history.groupBy("source", "department", load_day().alias("day")).agg(
         F.count("*").alias("listings"), F.min(p).alias("min_price"), F.max(p).alias("max_price"),
-        F.avg(p).cast("double").alias("avg_price"),
+        (F.sum(p).cast("double") / F.count(p)).alias("avg_price"),
     )
 
 
