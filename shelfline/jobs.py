@@ -86,5 +86,7 @@ JOBS = {
     "log_level_counts": staged.log_level_counts_job,
     "quarantine_stage_rows": audit.quarantine_stage_rows_job,
     "price_index": reports.price_index_job,
+    "promo_runs": reports.promo_runs_job,
+    "price_outliers": reports.price_outliers_job,
     "attribute_coverage": quality.attribute_coverage_job,
 }

@@ -44,4 +44,6 @@ ORACLE_SQL = {
     "product_churn": reports.PRODUCT_CHURN_SQL,
     "load_coverage_gaps": reports.LOAD_COVERAGE_GAPS_SQL,
     "price_index": reports.PRICE_INDEX_SQL,
+    "promo_runs": reports.PROMO_RUNS_SQL,
+    "price_outliers": reports.PRICE_OUTLIERS_SQL,
 }

@@ -265,6 +265,73 @@ def price_index_job(spark, tables_dir):
     return price_index(snapshot(spark, tables_dir))
 
 
+# ---------------------------------------------------------------- promotions and outliers
+def promo_runs(history: DataFrame) -> DataFrame:
+    """Runs of consecutive load days of a product on which it was on
+    promotion: a day counts when one of its rows that day has a readable
+    sale price above 0 and below the regular price.  Days are the product's
+    own load days, so a day it was not loaded does not break a run.  Each
+    run gives its first and last day, its number of load days and the
+    deepest discount in percent.
+
+    Rows are first reduced to one per product and day (combined map-side),
+    so the per-product windows see at most one row per load day however
+    many rows a product has."""
+    o, d = price("price_original"), price("price_discount")
+    discounted = F.coalesce(o.isNotNull() & d.isNotNull() & (d > 0) & (d < o), F.lit(False))
+    pct = ((o - d) / o * 100).cast("double")
+    daily = (
+        history.select(*PRODUCT, load_day().alias("day"), discounted.alias("_disc"),
+                       F.when(discounted, pct).alias("_pct"))
+        .filter(F.col("day").isNotNull())
+        .groupBy(*PRODUCT, "day").agg(F.max("_disc").alias("disc"), F.max("_pct").alias("pct"))
+    )
+    by_day = Window.partitionBy(*PRODUCT).orderBy("day")
+    islands = (
+        daily.withColumn("_n", F.row_number().over(by_day))
+        .filter("disc")
+        .withColumn("_run", F.col("_n") - F.row_number().over(by_day))
+    )
+    return islands.groupBy(*PRODUCT, "_run").agg(
+        F.min("day").alias("run_start"), F.max("day").alias("run_end"),
+        F.count("*").alias("load_days"), F.max("pct").alias("max_discount_pct"),
+    ).drop("_run")
+
+
+def promo_runs_job(spark, tables_dir):
+    return promo_runs(snapshot(spark, tables_dir))
+
+
+# A load price more than this many times above or below the product's median
+# load price is reported as an outlier.
+OUTLIER_FACTOR = 10
+
+
+def price_outliers(history: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
+    """Loads whose price is more than ``factor`` times above or below the
+    product's median load price, to catch parsing slips such as a dropped
+    decimal point or a lost thousands group.  A load's price is the
+    product's smallest readable price at that instant, as in the price
+    history.  The median is exact; it holds one value per load of a
+    product, so its size is bounded by the number of loads, not rows."""
+    per_load = (
+        history.select(*PRODUCT, instant().alias("ingested_at"), price().alias("p"))
+        .filter(F.col("p").isNotNull() & F.col("ingested_at").isNotNull())
+        .groupBy(*PRODUCT, "ingested_at").agg(F.min("p").alias("price"))
+    )
+    medians = per_load.groupBy(*PRODUCT).agg(F.median(F.col("price").cast("double")).alias("median_price"))
+    ratio = F.col("price").cast("double") / F.col("median_price")
+    return (
+        per_load.join(medians, list(PRODUCT))
+        .filter((F.col("median_price") > 0) & ((ratio > factor) | (ratio < 1.0 / factor)))
+        .select(*PRODUCT, "ingested_at", "price", "median_price", ratio.alias("ratio"))
+    )
+
+
+def price_outliers_job(spark, tables_dir):
+    return price_outliers(snapshot(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- sketches
 HLL_LG_K = 14
 
@@ -417,3 +484,35 @@ SELECT source, department, day, matched_products, exp(log_ratio) AS ratio,
                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS chained_index
 FROM per_day
 """
+
+PROMO_RUNS_SQL = """
+WITH r AS (
+  SELECT source, match_key, TRY_CAST(substr(ingestion_date, 1, 10) AS DATE) AS day,
+         TRY_CAST(price_original AS DECIMAL(12,2)) AS o, TRY_CAST(price_discount AS DECIMAL(12,2)) AS d
+  FROM catalog_snapshot),
+f AS (SELECT *, coalesce(o IS NOT NULL AND d IS NOT NULL AND d > 0 AND d < o, false) AS disc
+      FROM r WHERE day IS NOT NULL),
+daily AS (SELECT source, match_key, day, bool_or(disc) AS disc,
+                 max(CASE WHEN disc THEN CAST((o - d) / o * 100 AS DOUBLE) END) AS pct
+          FROM f GROUP BY ALL),
+seq AS (SELECT *, row_number() OVER (PARTITION BY source, match_key ORDER BY day) AS n FROM daily),
+isl AS (SELECT *, n - row_number() OVER (PARTITION BY source, match_key ORDER BY day) AS grp
+        FROM seq WHERE disc)
+SELECT source, match_key, min(day) AS run_start, max(day) AS run_end, count(*) AS load_days,
+       max(pct) AS max_discount_pct
+FROM isl GROUP BY source, match_key, grp
+"""
+
+PRICE_OUTLIERS_SQL = """
+WITH loads AS (
+  SELECT source, match_key, strptime(ingestion_date, '%Y-%m-%d %H:%M:%S %z') AS ingested_at,
+         min(TRY_CAST(price_original AS DECIMAL(12,2))) AS price
+  FROM catalog_snapshot WHERE TRY_CAST(price_original AS DECIMAL(12,2)) IS NOT NULL
+  GROUP BY ALL),
+m AS (SELECT source, match_key, median(CAST(price AS DOUBLE)) AS median_price FROM loads GROUP BY ALL)
+SELECT l.source, l.match_key, l.ingested_at, l.price, m.median_price,
+       CAST(l.price AS DOUBLE) / m.median_price AS ratio
+FROM loads l JOIN m USING (source, match_key)
+WHERE m.median_price > 0
+  AND (CAST(l.price AS DOUBLE) / m.median_price > 10 OR CAST(l.price AS DOUBLE) / m.median_price < 0.1)
+"""
