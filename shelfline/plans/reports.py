@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfline.functions.attributes import parse_price
 from shelfline.profiles import PRIVATE_LABEL_COMMENT
 from shelfline.session import parse_offset_instant, small_side, table
 
