@@ -61,6 +61,18 @@ def read_category_counts(spark: SparkSession, result_path: str) -> DataFrame:
     return latest.select(*COUNT_KEYS, F.col("r.rows").alias("rows"), F.col("r.late_rows").alias("late_rows"))
 
 
+def compact_category_counts(spark: SparkSession, result_path: str, out_path: str) -> DataFrame:
+    """Write the current counts as a result folder with a single batch
+    partition (the latest batch id) at the new ``out_path``; nothing is
+    deleted.  Restarting the stream from its checkpoint with ``out_path``
+    as its result folder continues from there, since later batches carry
+    higher ids and readers take each group's latest batch."""
+    latest = read_table(spark, result_path).agg(F.max("batch_id")).first()[0]
+    current = read_category_counts(spark, result_path).withColumn("batch_id", F.lit(latest))
+    current.write.mode("errorifexists").partitionBy("batch_id").parquet(out_path)
+    return read_category_counts(spark, out_path)
+
+
 def stream_category_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = table(spark, tables_dir, "raw_listings").schema
     stream = file_stream(spark, tables_dir, schema, "raw_listings.parquet")

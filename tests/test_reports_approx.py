@@ -109,3 +109,26 @@ def test_stream_category_counts_job(spark, folder):
     got = Counter(tuple(r) for r in JOBS["stream_category_counts"](spark, base(folder)).select(*cols).collect())
     want = Counter(tuple(r) for r in batch_counts(raw).select(*cols).collect())
     assert_bags_equal(got, want)
+
+
+def test_stream_counts_continue_after_compaction(spark):
+    raw = spark.read.parquet(os.path.join(base("odd"), "raw_listings.parquet"))
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    inbox, checkpoint = f"{work}/inbox", f"{work}/checkpoint"
+    parts = raw.randomSplit([1.0, 1.0, 1.0], seed=11)
+    schema = raw.schema
+
+    def run(result):
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
+        streaming.run_category_counts(stream, result, checkpoint)
+
+    for i, part in enumerate(parts[:2]):
+        part.coalesce(1).write.parquet(f"{inbox}/part{i}")
+        run(f"{work}/result")
+    streaming.compact_category_counts(spark, f"{work}/result", f"{work}/compacted")
+    parts[2].coalesce(1).write.parquet(f"{inbox}/part2")
+    run(f"{work}/compacted")
+    cols = ["source", "run_id", "category", "rows", "late_rows"]
+    got = Counter(tuple(r) for r in streaming.read_category_counts(spark, f"{work}/compacted").select(*cols).collect())
+    want = Counter(tuple(r) for r in batch_counts(raw).select(*cols).collect())
+    assert_bags_equal(got, want)
