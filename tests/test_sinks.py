@@ -80,3 +80,17 @@ def test_page_ingest_restart_loads_nothing_twice(spark):
     assert sum(both.values()) > sum(first.values())
     assert all(n == 1 for n in both.values())
     assert run() == both
+
+
+def test_stage_replaces_or_appends(spark):
+    first = spark.createDataFrame([listing("Tea", "a\tb", 1), listing("Tea", "", 2)], RAW_DDL)
+    second = spark.createDataFrame([listing("Milk", " c\\n ", 3)], RAW_DDL)
+    path = fresh_dir(spark, "stage")
+    T.stage_tsv(first, path)
+    appended = T.stage_tsv(second, path, replace=False)
+    assert sorted((r["category"], r["product_name"]) for r in appended.collect()) == [
+        ("Milk", " c "), ("Tea", ""), ("Tea", "ab")]
+    replaced = T.stage_tsv(second, path)
+    assert [(r["category"], r["product_name"]) for r in replaced.collect()] == [("Milk", " c ")]
+    files = [f for _, _, fs in os.walk(path) for f in fs if f.endswith(".csv.gz")]
+    assert files
