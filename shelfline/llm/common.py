@@ -58,6 +58,15 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def discard(df: DataFrame) -> None:
+    """Delete the files of a table that ``written`` made and nothing reads again."""
+    files = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs
+    folders = {name.rpartition("/")[0] for name in df.inputFiles()}
+    for folder in folders:
+        path = files.Path(folder)
+        path.getFileSystem(df.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
 def running_totals(
     df: DataFrame, group: Sequence[str], order: Sequence[str], totals: dict[str, str]
 ) -> DataFrame:
