@@ -34,10 +34,11 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take each document as often as the target weights of its source ask for."""
+    """Take each document as often as the target weights of its source ask for;
+    rows with the same id equally often."""
     sizes = docs.select("doc_id", "source", text_words("text").alias("size"))
     copies = sample_copies(written(sizes, "words")).filter("copies > 0")
-    taken = copies.select(F.col("doc_id").alias("_id"), "copies")
+    taken = copies.groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("copies"))
     repeated = docs.join(taken, docs["doc_id"].eqNullSafe(taken["_id"]))
     return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
 

@@ -82,18 +82,18 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     empty texts stay. Rows equal in id and text count as one document; ids may
     be null and then come first.
     """
-    removed = repeated_lines(docs, doc_id, text)
-    same = docs[doc_id].eqNullSafe(removed["id"]) & (F.xxhash64(docs[text]) == removed["version"])
-    lines = _lines(F.col(text))
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed"))
+    repeated = repeated_lines(docs, doc_id, text)
+    removed = repeated.toDF("_id", "_version", "_removed")
+    same = docs[doc_id].eqNullSafe(removed["_id"]) & (F.xxhash64(docs[text]) == removed["_version"])
+    lines = _lines(docs[text])
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_removed"))
     shorter = let(lines, lambda all_lines: F.array_join(F.transform(kept, lambda i: F.get(all_lines, i)), "\n"))
-    n_removed = F.coalesce(F.size("removed"), F.lit(0)).cast("long")
     return docs.join(removed, same, "left").select(
         *[
-            F.when(F.col("removed").isNotNull(), shorter).otherwise(docs[c]).alias(c) if c == text else docs[c]
+            F.when(F.col("_removed").isNotNull(), shorter).otherwise(docs[c]).alias(c) if c == text else docs[c]
             for c in docs.columns
         ],
-        F.when(F.col("removed").isNull(), F.lit(0)).otherwise(n_removed).cast("long").alias("n_removed"),
+        F.when(F.col("_removed").isNull(), 0).otherwise(F.size("_removed")).cast("long").alias("n_removed"),
     )
 
 

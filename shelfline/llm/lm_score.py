@@ -207,7 +207,7 @@ def train_mixer(words: DataFrame) -> Mixer:
     mixer.ones.ravel()[slots] = totals["ones"].to_numpy()
     mixer.seen.ravel()[slots] = totals["seen"].to_numpy()
     trained = words.mapInArrow(_train(mixer), "at long, weight double, size long")
-    mean = trained.groupBy("at").agg((F.sum("weight") / F.sum("size")).alias("weight")).dropna().toArrow()
+    mean = trained.groupBy("at").agg(F.try_divide(F.sum("weight"), F.sum("size")).alias("weight")).dropna().toArrow()
     mixer.weights.ravel()[mean["at"].to_numpy()] = mean["weight"].to_numpy()
     return mixer
 
