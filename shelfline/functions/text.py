@@ -185,9 +185,15 @@ ESCAPED_CONTROL_CHARS = r"\\[tnr]"
 def strip_control_chars(c: Column) -> Column:
     """Delete tabs, line breaks and their backslash spellings (``\\t``,
     ``\\n``, ``\\r``).  Deleting an escape can join a backslash to the next
-    letter, so escapes are removed until none is left (nesting deeper than
-    four is not expected in titles)."""
-    out = F.regexp_replace(c, CONTROL_CHARS, "")
-    for _ in range(4):
-        out = F.regexp_replace(out, ESCAPED_CONTROL_CHARS, "")
-    return out
+    letter; the few cells where that happens are read character by character,
+    and a letter that completes an escape takes the backslash before it along,
+    until none is left."""
+    out = F.regexp_replace(F.regexp_replace(c, CONTROL_CHARS, ""), ESCAPED_CONTROL_CHARS, "")
+    reduced = F.aggregate(
+        F.split(out, ""),
+        F.lit(""),
+        lambda kept, char: F.when(
+            char.isin("t", "n", "r") & kept.endswith("\\"), F.left(kept, F.length(kept) - 1)
+        ).otherwise(F.concat(kept, char)),
+    )
+    return F.when(out.rlike(ESCAPED_CONTROL_CHARS), reduced).otherwise(out)

@@ -8,6 +8,7 @@ write never leaves a half-updated table.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,9 +52,13 @@ def upsert_context(bookmarks: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def latest_version(spark: SparkSession, root: str) -> tuple[int, DataFrame | None]:
+    """The newest complete version and its number, -1 if there is none. Only a
+    missing or still empty folder counts as none; other errors are raised."""
     try:
         versions = spark.read.parquet(root).select("version").distinct().collect()
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return -1, None
     if not versions:
         return -1, None
@@ -62,12 +67,20 @@ def latest_version(spark: SparkSession, root: str) -> tuple[int, DataFrame | Non
 
 
 def write_version(df: DataFrame, root: str) -> DataFrame:
-    """Write ``df`` as the next version of the table at ``root``."""
+    """Write ``df`` as the next version of the table at ``root``. A folder that
+    a failed write left behind is passed over."""
     spark = df.sparkSession
-    v, _ = latest_version(spark, root)
-    path = f"{root}/version={v + 1}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    version = latest_version(spark, root)[0] + 1
+    while True:
+        path = f"{root}/version={version}"
+        try:
+            df.write.mode("errorifexists").parquet(path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_ALREADY_EXISTS":
+                raise
+            version += 1
+        else:
+            return spark.read.parquet(path)
 
 
 def upsert_context_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from shelfline.functions.text import WS, strip_control_chars
+from shelfline.functions.text import WS, strip_control_chars, trim_ws
 from shelfline.profiles import PROFILES
 from shelfline.session import small_side, table, utc_text
 
@@ -107,7 +107,7 @@ def union_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def category_key(c: Column) -> Column:
-    return F.lower(F.trim(c))
+    return F.lower(trim_ws(c))
 
 
 def department_rules(taxonomy: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ UNIT_ALIASES: dict[str, str] = {
     "CL": "CENTILITRES",
     "KL": "KILOLITRES",
     "OZ": "OUNCE",
-    "GAL": "GALLONS", "GALLON": "GALLONS", "GALLONS": "GALLONS", "GALLAN": "GALLONS",
+    "GAL": "GALLONS", "GALLON": "GALLONS", "GALLONS": "GALLONS",
     "LB": "POUNDS",
 }
 FAILED_UNIT = "FAILED"
@@ -66,13 +66,6 @@ SIZE_UNIT_WORDS = (
 # Length units that may follow the numbers of a dimension.
 DIMENSION_UNIT_WORDS = ("inch", "sqft", "cm", "mm", "in", "m")
 
-# The shared department list.
-DEPARTMENTS = (
-    "BABY PRODUCTS", "BAKERY", "BEVERAGES", "DAIRY AND EGGS", "FROZEN",
-    "FRUITS AND VEGETABLES", "GROCERY", "HEALTH AND BEAUTY", "HOUSEHOLD",
-    "MEAT & POULTRY", "MISCELLANEOUS", "PET CARE", "SEAFOOD", "WORLD FOOD",
-)
-
 # Label written in the history table's comments column for own-brand goods.
 PRIVATE_LABEL_COMMENT = "WHITE-LABEL-PRODUCT"
 
