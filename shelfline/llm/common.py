@@ -55,15 +55,21 @@ def written(df: DataFrame, label: str) -> DataFrame:
     path = fresh_dir(spark, label)
     with _dropping_shuffles(spark):
         df.write.parquet(path)
+    _made[path.rpartition("/")[2]] = path
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Folders that ``written`` made in this process, by their unique names.
+_made: dict[str, str] = {}
+
+
 def discard(df: DataFrame) -> None:
-    """Delete the files of a table that ``written`` made and nothing reads again."""
+    """Delete the files of a table that ``written`` made in this process and
+    nothing reads again. Files of any other table stay."""
     files = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs
-    folders = {name.rpartition("/")[0] for name in df.inputFiles()}
-    for folder in folders:
-        path = files.Path(folder)
+    names = {name.split("/")[-2] for name in df.inputFiles()}
+    for name in names & _made.keys():
+        path = files.Path(_made.pop(name))
         path.getFileSystem(df.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
