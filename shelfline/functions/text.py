@@ -21,8 +21,10 @@ BELOW_TWENTY = (
     "seventeen", "eighteen", "nineteen",
 )
 TENS = ("", "", "twenty", "thirty", "forty", "fifty", "sixty", "seventy", "eighty", "ninety")
-# Scale words of the three-digit groups of a 15-digit number, most significant first.
-SCALES = ("trillion", "billion", "million", "thousand", "")
+# Scale words of three-digit groups, least significant first.  Longer numbers
+# go on in trillions: "two thousand trillion".
+SCALES = ("", "thousand", "million", "billion")
+SCALE_CYCLE = "trillion"
 
 
 def collapse_ws(c: Column) -> Column:
@@ -48,38 +50,40 @@ def clean_title(name: Column, source: Column) -> Column:
     return F.when(source == "S", simple).otherwise(collapse_ws(no_apos))
 
 
+# Latin letters with a stroke or bar, which have no decomposition.
+FOLD_STROKES = {
+    "ø": "o", "Ø": "O", "đ": "d", "Đ": "D", "ł": "l", "Ł": "L", "ħ": "h",
+    "Ħ": "H", "ŧ": "t", "Ŧ": "T", "ƀ": "b", "ɨ": "i", "ı": "i",
+}
+# Latin letters that fold to two letters.
+FOLD_LIGATURES = (("ß", "ss"), ("ẞ", "SS"), ("æ", "ae"), ("Æ", "AE"), ("œ", "oe"), ("Œ", "OE"))
+
+
 def _folding_table() -> tuple[str, str]:
     """One-to-one folds of accented Latin letters, derived from Unicode
-    decomposition over the Latin blocks, plus letters that do not decompose."""
-    src, dst = [], []
+    decomposition over the Latin blocks.  Accented ligatures fold to the plain
+    ligature, which is spelled out afterwards."""
+    folds = dict(FOLD_STROKES)
+    ligatures = {letter for letter, _ in FOLD_LIGATURES}
     for cp in list(range(0xC0, 0x250)) + list(range(0x1E00, 0x1F00)):
         ch = chr(cp)
         base = unicodedata.normalize("NFD", ch)[0]
-        if base != ch and base.isascii() and base.isalpha():
-            src.append(ch)
-            dst.append(base)
-    # Latin letters with a stroke or bar have no decomposition.
-    extra = {"ø": "o", "Ø": "O", "đ": "d", "Đ": "D", "ł": "l", "Ł": "L", "ħ": "h",
-             "Ħ": "H", "ŧ": "t", "Ŧ": "T", "ƀ": "b", "ɨ": "i", "ı": "i"}
-    for k, v in extra.items():
-        if k not in src:
-            src.append(k)
-            dst.append(v)
-    return "".join(src), "".join(dst)
+        base = FOLD_STROKES.get(base, base)
+        if base != ch and ((base.isascii() and base.isalpha()) or base in ligatures):
+            folds[ch] = base
+    return "".join(folds), "".join(folds.values())
 
 
 FOLD_FROM, FOLD_TO = _folding_table()
-# Latin letters that fold to two letters.
-FOLD_LIGATURES = (("ß", "ss"), ("ẞ", "SS"), ("æ", "ae"), ("Æ", "AE"), ("œ", "oe"), ("Œ", "OE"))
 
 
 def fold_ascii(c: Column) -> Column:
-    """Accented Latin letters to their base letters; other scripts unchanged."""
-    out = F.regexp_replace(c, r"(?<=[A-Za-z])\p{Mn}+", "")
-    out = F.translate(out, FOLD_FROM, FOLD_TO)
+    """Accented Latin letters to their base letters; other scripts unchanged.
+    Combining marks go last, when every letter they may follow is folded."""
+    out = F.translate(c, FOLD_FROM, FOLD_TO)
     for k, v in FOLD_LIGATURES:
         out = F.replace(out, F.lit(k), F.lit(v))
-    return out
+    return F.regexp_replace(out, r"(?<=[A-Za-z])\p{Mn}+", "")
 
 
 def protect_size_labels(c: Column) -> Column:
@@ -99,7 +103,7 @@ def protect_size_labels(c: Column) -> Column:
     return F.when(mentions, out).otherwise(c)
 
 
-NUMBER_TOKEN = r"[0-9]+(?:\.[0-9]+)?"
+NUMBER_TOKEN = r"[0-9]+(?:\.[0-9]+)*"
 
 
 def tokenize(c: Column) -> Column:
@@ -131,38 +135,56 @@ def _words_below_1000(g: Column) -> Column:
 
 
 def spell_number(tok: Column) -> Column:
-    """English spelling of a non-negative decimal numeral: whole part below
-    10^15 in words ('one hundred and five'), longer whole parts and all
-    fractional digits digit by digit ('one point five'); trailing fractional
-    zeros are dropped."""
+    """English spelling of a non-negative decimal numeral of any length: the
+    whole part in words ('one hundred and five'), each further part digit by
+    digit after 'point' ('one point five'); zeros that end a single fraction
+    are dropped, those of a version-like '1.2.30' are kept."""
     digits = F.array(*[F.lit(w) for w in DIGIT_WORDS])
-    whole = F.regexp_replace(F.regexp_extract(tok, r"^([0-9]+)", 1), "^0+(?=[0-9])", "")
-    frac = F.regexp_replace(F.regexp_extract(tok, r"\.([0-9]+)$", 1), "0+$", "")
+    parts = F.split(tok, r"\.")
+    whole = F.regexp_replace(F.get(parts, F.lit(0)), "^0+(?=[0-9])", "")
+    single = F.size(parts) == 2
+    fractions = F.filter(
+        F.transform(
+            F.slice(parts, 2, F.size(parts)),
+            lambda part: F.when(single, F.regexp_replace(part, "0+$", "")).otherwise(part),
+        ),
+        lambda part: part != "",
+    )
 
     def by_digit(s: Column) -> Column:
         return F.array_join(
             F.transform(F.split(s, ""), lambda d: F.element_at(digits, d.cast("int") + 1)), " "
         )
 
-    padded = F.lpad(whole, 15, "0")
-    groups = [F.substring(padded, 3 * i + 1, 3).cast("int") for i in range(5)]
-    parts = []
-    for i, (g, scale) in enumerate(zip(groups, SCALES)):
-        words = _words_below_1000(g)
-        if scale:
-            parts.append(F.when(g > 0, F.concat(words, F.lit(" " + scale))))
-        else:
-            # "one thousand and five": 'and' before a last group below 100.
-            higher = sum((gg for gg in groups[:4]), F.lit(0)) > 0
-            parts.append(
-                F.when(g > 0, F.concat(F.when(higher & (g < 100), F.lit("and ")).otherwise(F.lit("")), words))
-            )
-    in_words = F.when(F.length(whole) > 15, by_digit(whole)).when(
-        F.length(whole) == 0, F.lit("")
-    ).otherwise(
-        F.when(whole.cast("decimal(20,0)") == 0, F.lit("zero")).otherwise(F.concat_ws(" ", *parts))
+    count = F.ceil(F.length(whole) / 3).cast("int")
+    padded = F.lpad(whole, count * 3, "0")
+    cycle = len(SCALES)
+
+    def group_words(at: Column) -> Column:
+        group = F.substr(padded, at * 3 + 1, F.lit(3)).cast("int")
+        place = count - 1 - at  # 0 for the last three digits
+        scale = F.get(F.array(*[F.lit(w) for w in SCALES]), place % cycle)
+        # A run of groups ends with its 'trillion's, unless all of it is zero.
+        first = F.greatest(at - (cycle - 1), F.lit(0))
+        run = F.substr(padded, first * 3 + 1, (at - first + 1) * 3)
+        ends_run = (place > 0) & (place % cycle == 0) & run.rlike("[1-9]")
+        # "one thousand and five": 'and' before a last group below 100.
+        last = (place == 0) & (at > 0) & (group < 100)
+        return F.concat_ws(
+            " ",
+            F.when(last & (group > 0), F.lit("and")),
+            F.when(group > 0, _words_below_1000(group)),
+            F.when((group > 0) & (scale != ""), scale),
+            F.when(ends_run, F.array_join(F.array_repeat(F.lit(SCALE_CYCLE), (place / cycle).cast("int")), " ")),
+        )
+
+    groups = F.transform(F.sequence(F.lit(0), count - 1), group_words)
+    in_words = F.when(whole == "0", F.lit("zero")).otherwise(
+        F.array_join(F.filter(groups, lambda words: words != ""), " ")
+    )
+    return F.concat_ws(
+        " ", in_words, F.transform(fractions, lambda part: F.concat(F.lit("point "), by_digit(part)))
     )
-    return F.concat_ws(" ", in_words, F.when(F.length(frac) > 0, F.concat(F.lit("point "), by_digit(frac))))
 
 
 def match_key(tokens: Column) -> Column:

@@ -176,7 +176,7 @@ def product_churn(history: DataFrame) -> DataFrame:
     days = present.select("source", "day").distinct()
     w = Window.partitionBy("source").orderBy("day")
     days = days.withColumn("prev_day", F.lag("day").over(w)).withColumn("next_day", F.lead("day").over(w))
-    p = present.join(days, ["source", "day"])
+    p = present.join(small_side(days), ["source", "day"])
     prev = present.select("source", F.col("day").alias("prev_day"), "match_key", F.lit(1).alias("_in_prev"))
     nxt = present.select("source", F.col("day").alias("next_day"), "match_key", F.lit(1).alias("_in_next"))
     flagged = p.join(prev, ["source", "prev_day", "match_key"], "left").join(

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from shelfline.functions.text import strip_control_chars
+from shelfline.functions.text import fold_ascii, match_key, strip_control_chars, tokenize
 from shelfline.operators import audit, bookmarks, conform, tables
 from shelfline.session import fresh_dir
 from shelfline.sources.pages import scan_pages
@@ -51,6 +51,56 @@ def test_append_refuses_columns_the_table_lacks(spark):
         tables.append_by_name(path, spark.createDataFrame([("1", "2")], "a string, b string"))
 
 
+def test_stacked_and_stroked_accents_fold_at_once(spark):
+    rows = spark.createDataFrame([("ế ǿ ǣ Ǽ ß й",)], "v string").select(fold_ascii(F.col("v")).alias("v"))
+    assert rows.first().v == "e o ae AE ss й"
+
+
+@pytest.mark.parametrize("title, tokens, key", [
+    ("v1.2.30", ["v", "1.2.30"], "V ONE POINT TWO POINT THREE ZERO"),
+    ("1.50L", ["1.50", "L"], "ONE POINT FIVE L"),
+    ("1005", ["1005"], "ONE THOUSAND AND FIVE"),
+    ("000", ["000"], "ZERO"),
+    ("2000000000000003", ["2000000000000003"], "TWO THOUSAND TRILLION AND THREE"),
+    ("1" + "0" * 24, ["1" + "0" * 24], "ONE TRILLION TRILLION"),
+])
+def test_numbers_of_any_form_stay_whole_and_are_spelled(spark, title, tokens, key):
+    found = spark.createDataFrame([(title,)], "v string").select(tokenize(F.col("v")).alias("t"))
+    assert found.first().t == tokens
+    assert found.select(match_key(F.col("t"))).first()[0] == key
+
+
+def test_reload_replaces_the_whole_table(spark):
+    root = fresh_dir(spark, "text_tables")
+
+    def load(**texts):
+        paths = {name: f"stage/{name}/x.tsv" for name in texts}
+        files = spark.createDataFrame([(p,) for p in paths.values()], "path string")
+        rows = [(paths[n], i, line) for n, text in texts.items() for i, line in enumerate(text, 1)]
+        tables.load_replace(files, spark.createDataFrame(rows, "path string, line_no int, line string"), root)
+
+    def stored(name):
+        found = tables.read_text_table(spark, root, f"stage/{name}/x.tsv")
+        return found.columns, [tuple(r) for r in found.collect()]
+
+    load(a=["A\tB"])  # header-only files alone
+    assert stored("a") == (["A", "B"], [])
+    load(a=["A\tB", "1\t2"], b=["A\tB", "3\t4"])  # equal names in two folders
+    assert stored("a") == (["A", "B"], [("1", "2")]) and stored("b") == (["A", "B"], [("3", "4")])
+    load(a=["A\tC", "5\t"], b=["A\tB", "bad"])  # a changed header, and a file that doesn't load
+    assert stored("a") == (["A", "C"], [("5", "")]) and stored("b") == (["A", "B"], [("3", "4")])
+    load(a=["A\tC"])
+    assert stored("a") == (["A", "C"], [])
+
+
+def test_rows_without_a_stamp_load_once(spark):
+    path = fresh_dir(spark, "history")
+    batch = spark.createDataFrame([("a", None)], "A string, ingestion_date string")
+    tables.load_snapshot(batch, path)
+    assert tables.load_snapshot(batch, path).first().rows_written == 0
+    assert tables.read_table(spark, path).count() == 1
+
+
 def test_history_comes_in_load_order(spark):
     stamps = ["2024-03-01 02:00:00 +0400", None, "2024-01-01 02:00:00 +0400", "2024-02-01 02:00:00 +0400"]
     history = spark.createDataFrame([(s,) for s in stamps], "ingestion_date string")

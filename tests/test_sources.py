@@ -183,7 +183,7 @@ def test_stage_tsv_round_trip(spark, folder):
 
 
 def test_load_replace_tables_replace_on_rerun(spark):
-    from shelfline.operators.tables import load_replace
+    from shelfline.operators.tables import load_replace, read_text_table
     from shelfline.session import fresh_dir, table
 
     folder = base("odd")
@@ -191,13 +191,11 @@ def test_load_replace_tables_replace_on_rerun(spark):
     files, lines = table(spark, folder, "stage_files"), table(spark, folder, "stage_lines")
     load_replace(files, lines, root)
     status = load_replace(files, lines, root)
-    loaded = {r["path"].rsplit("/", 1)[-1]: r for r in status.collect() if r["loaded"]}
-    stored = spark.read.option("mergeSchema", True).parquet(root)
-    counts = {r["table"]: r["count"] for r in stored.groupBy("table").count().collect()}
-    assert counts == {name: r["row_count"] for name, r in loaded.items() if r["row_count"] > 0}
     by_path = lines_by_path("odd")
-    name, r = next((n, r) for n, r in loaded.items() if r["row_count"] > 0)
-    header = r["columns"]
-    want = Counter(tuple(line.split("\t")) for n, line in by_path[r["path"]].items() if n > 1)
-    got = Counter(tuple(row) for row in stored.filter(stored["table"] == name).select(*header).collect())
-    assert got == want
+    loaded = [r for r in status.collect() if r["loaded"]]
+    assert any(r["row_count"] > 0 for r in loaded)
+    for r in loaded:
+        stored = read_text_table(spark, root, r["path"])
+        assert stored.columns == list(dict.fromkeys(r["columns"]))
+        want = Counter(tuple(line.split("\t")) for n, line in by_path[r["path"]].items() if n > 1)
+        assert Counter(tuple(row) for row in stored.collect()) == want
