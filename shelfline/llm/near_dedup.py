@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm.common import written
@@ -20,7 +20,8 @@ BUCKET_BITS = 7
 MANTISSA = 10  # bits kept after the leading one of a bucket's smallest hash
 BAND = 4  # registers of 16 bits, read as one 64-bit number
 EMPTY = 0xFFFF
-NEIGHBOURS = 8  # next documents in a band's order with which each is compared
+NEIGHBOURS = 8  # next documents in a band's order with which each is compared first
+BLOCK = 1024  # documents of a large band group that one task compares at a time
 
 
 def shingle_sets(piece: Piece) -> Iterator[np.ndarray]:
@@ -117,15 +118,24 @@ def _registers(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().view(np.uint16).reshape(len(column), BUCKETS)
 
 
+def may_be_similar(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
+    """False for pairs whose sizes rule a link out, or whose estimate is more
+    than five standard errors too low."""
+    likely, n = estimate(a, b, n_a, n_b)
+    slack = 5 * np.sqrt(SIMILARITY * (1 - SIMILARITY) / n)
+    return (likely + slack >= SIMILARITY) & _sized(n_a, n_b)
+
+
+def _sized(n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
+    return np.minimum(n_a, n_b) >= SIMILARITY * np.maximum(n_a, n_b)
+
+
 def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop pairs whose estimate is more than five standard errors too low."""
+    """Keep the pairs that may be similar."""
     for batch in batches:
         sizes = [batch.column(n).to_numpy() for n in ("n_a", "n_b")]
-        likely, n = estimate(*[_registers(batch.column(c)) for c in ("bands_a", "bands_b")], *sizes)
-        slack = 5 * np.sqrt(SIMILARITY * (1 - SIMILARITY) / n)
-        sized = np.minimum(*sizes) >= SIMILARITY * np.maximum(*sizes)
-        kept = batch.filter(pa.array((likely + slack >= SIMILARITY) & sized))
-        yield kept.select(["a", "b"])
+        kept = may_be_similar(*[_registers(batch.column(c)) for c in ("bands_a", "bands_b")], *sizes)
+        yield batch.filter(pa.array(kept)).select(["a", "b"])
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,14 +203,9 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tail = rows[:, -NEIGHBOURS:]
 
 
-def candidates(signed: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of documents that agree in a band of registers.
-
-    A group of documents with the same band may be large, so its pairs are not
-    listed. Each is compared with one leader, another for each band, and with
-    its neighbours when the group is sorted by the bands that follow. Similar
-    documents share many bands, so they meet, or join through others.
-    """
+def band_groups(signed: DataFrame) -> DataFrame:
+    """Documents that agree with another one in a band of registers: a row for
+    each such band, with the size ``n`` and a ``leader`` of its group."""
     width = BUCKETS // BAND
     following = {f"next_{i}": F.get("bands", (F.col("band") + i) % width) for i in (1, 2, 3)}
     bands = signed.select("id", "bands", F.posexplode("bands").alias("band", "key"))
@@ -210,28 +215,109 @@ def candidates(signed: DataFrame) -> DataFrame:
         .agg(F.min_by("id", F.xxhash64("id", "band")).alias("leader"), F.count("*").alias("n"))
         .filter("n > 1")
     )
-    shared = written(bands.join(leaders, ["band", "key"]), "bands")
-    order = ["band", "key", *following, "id"]
+    return written(bands.join(leaders, ["band", "key"]), "bands")
+
+
+def near_pairs(groups: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of documents that stand near each other in a group.
+
+    Each document is compared with one leader, another for each band, and with
+    its neighbours when the group is sorted by the bands that follow. That is
+    every pair of a small group; large ones are dealt over many tasks.
+    """
+    order = ["band", "key", "next_1", "next_2", "next_3", "id"]
+    parts = F.when(F.col("n") > NEIGHBOURS + 1, F.ceil(F.col("n") / BLOCK)).otherwise(1)
     near = (
-        shared.repartitionByRange(*order)
+        groups.repartition("band", "key", F.pmod(F.xxhash64("id"), parts))
         .sortWithinPartitions(*order)
         .select("band", "key", "id")
         .mapInArrow(_neighbours, "a long, b long")
     )
-    led = shared.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
+    led = groups.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
     return near.union(led).filter("a < b").distinct()
 
 
-def find_links(texts: DataFrame, signed: DataFrame) -> DataFrame:
-    """Pairs of documents whose full shingle sets are similar enough."""
+def _across(cell: pa.Table) -> pa.Table:
+    """Pairs of a probe and another document that may be similar and are not
+    connected yet."""
+    cell = cell.combine_chunks()
+    probe = cell.column("probe").to_numpy()
+    ids, roots, sizes, minor = [cell.column(c).to_numpy() for c in ("id", "root", "n_shingles", "minor")]
+    signs = _registers(cell.column("bands").combine_chunks())
+    found = [np.zeros((2, 0), np.int64)]
+    for row in np.flatnonzero(probe):
+        # Two probes meet twice, so one of both meetings is enough.
+        open_to = ~probe & (roots != roots[row]) & (~minor | (ids > ids[row])) & _sized(sizes, sizes[row])
+        at = np.flatnonzero(open_to)
+        at = at[may_be_similar(signs[at], signs[row], sizes[at], sizes[row])]
+        found.append(np.array([np.minimum(ids[at], ids[row]), np.maximum(ids[at], ids[row])]))
+    a, b = np.concatenate(found, axis=1)
+    return pa.table({"a": pa.array(a), "b": pa.array(b)})
+
+
+def remaining_pairs(groups: DataFrame, signed: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs of large groups that ``near_pairs`` may have passed over and that
+    still matter: similar by their registers, but not connected by now.
+
+    The documents outside a group's largest component are compared with all of
+    the group, in blocks of bounded size, so a large group of copies costs one
+    comparison for each outsider and copy. Only promising pairs leave a task.
+    """
+    large = groups.filter(F.col("n") > NEIGHBOURS + 1).select("band", "key", "id")
+    placed = large.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn(
+        "root", F.coalesce("root", "id")
+    )
+    open_groups = (
+        placed.groupBy("band", "key", "root")
+        .agg(F.count("*").alias("c"))
+        .groupBy("band", "key")
+        .agg(F.max(F.struct("c", "root")).alias("main"), F.sum("c").alias("n"))
+        .filter("n > main.c")
+        .select(
+            "band", "key", F.col("main.root").alias("main"),
+            F.ceil(F.col("n") / BLOCK).alias("blocks"),
+            F.ceil((F.col("n") - F.col("main.c")) / BLOCK).alias("probe_blocks"),
+        )
+    )
+    rows = (
+        placed.join(open_groups, ["band", "key"])
+        .withColumn("minor", F.col("root") != F.col("main"))
+        .join(signed.select("id", "n_shingles", "bands"), "id")
+    )
+
+    def own_block(blocks: str) -> Column:
+        return F.pmod(F.xxhash64("id"), blocks)
+
+    def every_block(blocks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+
+    columns = ["band", "key", "id", "root", "minor", "n_shingles", "bands"]
+    everyone = rows.select(
+        *columns, F.lit(False).alias("probe"),
+        own_block("blocks").alias("block"), every_block("probe_blocks").alias("probe_block"),
+    )
+    probes = rows.filter("minor").select(
+        *columns, F.lit(True).alias("probe"),
+        every_block("blocks").alias("block"), own_block("probe_blocks").alias("probe_block"),
+    )
+    cells = everyone.union(probes).groupBy("band", "key", "block", "probe_block")
+    return cells.applyInArrow(_across, "a long, b long").distinct()
 
-    def side(df: DataFrame, name: str) -> DataFrame:
-        return df.select(*[F.col(c).alias(name if c == "id" else f"{c}_{name}") for c in df.columns])
 
+def likely_pairs(pairs: DataFrame, signed: DataFrame) -> DataFrame:
+    """The pairs that may be similar by their registers."""
     signs = signed.select("id", F.col("n_shingles").alias("n"), "bands")
-    pairs = candidates(signed).join(side(signs, "a"), "a").join(side(signs, "b"), "b")
-    likely = written(pairs.mapInArrow(_promising, "a long, b long"), "pairs")
-    both = likely.join(side(texts, "b"), "b").join(side(texts, "a"), "a")
+    both = pairs.join(_side(signs, "a"), "a").join(_side(signs, "b"), "b")
+    return both.mapInArrow(_promising, "a long, b long")
+
+
+def _side(df: DataFrame, name: str) -> DataFrame:
+    return df.select(*[F.col(c).alias(name if c == "id" else f"{c}_{name}") for c in df.columns])
+
+
+def find_links(texts: DataFrame, likely: DataFrame) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
+    both = written(likely, "pairs").join(_side(texts, "b"), "b").join(_side(texts, "a"), "a")
     return written(
         both.sortWithinPartitions("a").mapInArrow(_similar, "a long, b long"), "similar"
     )
@@ -256,8 +342,12 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     first = named.groupBy(*equal).agg(F.min("id").alias("first"))
     copies = written(named.select("id", *equal).join(first, equal).select("id", "first"), "copies")
     distinct = named.join(copies.filter("id = first").distinct(), "id", "left_semi")
-    links = find_links(texts.filter("id is not null"), distinct)
+    texts = texts.filter("id is not null")
+    groups = band_groups(distinct)
+    links = find_links(texts, likely_pairs(near_pairs(groups), distinct))
     roots = components(links.union(copies.filter("id <> first").select("first", "id")))
+    more = find_links(texts, remaining_pairs(groups, distinct, roots))
+    roots = components(roots.toDF("a", "b").union(more).filter("a <> b"))
     return signed.join(roots, F.col("id") == F.col("node"), "left").select(
         "id", "n_shingles", F.coalesce("root", "id").alias("component_id"),
         F.coalesce(F.col("id") == F.coalesce("root", "id"), F.lit(True)).alias("kept"),
