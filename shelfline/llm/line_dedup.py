@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm.common import SPACES, let, written
+from shelfline.llm.common import SPACES, let, words, written
 from shelfline.session import table
 
 RUN = 3  # lines that a repeated run has at least
+LONG = 50  # words with which a run of fewer lines counts as well
 
 
 def _lines(text: Column) -> Column:
@@ -16,8 +17,9 @@ def _lines(text: Column) -> Column:
 
 
 def _runs(text: Column) -> Column:
-    """For every ``RUN`` consecutive lines with text: their positions, a hash of
-    them all and the smallest hash of a line, which is their fingerprint."""
+    """For every ``RUN`` consecutive lines with text, and every fewer with
+    ``LONG`` words: their positions, a hash of them all and the smallest hash of
+    a line, which is their fingerprint."""
     hashed = F.filter(
         F.transform(
             _lines(text),
@@ -25,33 +27,41 @@ def _runs(text: Column) -> Column:
                 i.alias("at"),
                 F.when(F.trim(line, F.lit(SPACES)) != "", F.xxhash64(line)).alias("hash"),
                 F.crc32(line.cast("binary")).alias("check"),
+                F.size(words(line)).alias("words"),
             ),
         ),
         lambda line: line["hash"].isNotNull(),
     )
 
-    def run(lines: Column, start: Column) -> Column:
-        own = [F.get(lines, start + i) for i in range(RUN)]
-        return F.struct(
+    def run(lines: Column, start: Column, length: int) -> Column:
+        own = [F.get(lines, start + i) for i in range(length)]
+        found = F.struct(
             F.array(*[line["at"] for line in own]).alias("lines"),
             F.xxhash64(*[line["hash"] for line in own], *[line["check"] for line in own]).alias("run"),
-            F.least(*[line["hash"] for line in own]).alias("fingerprint"),
+            (F.least(*[line["hash"] for line in own]) if length > 1 else own[0]["hash"]).alias("fingerprint"),
         )
+        enough = own[-1].isNotNull()
+        if length < RUN:
+            enough = enough & (sum((line["words"] for line in own), F.lit(0)) >= LONG)
+        return F.when(enough, found)
 
     return let(
         hashed,
-        lambda lines: F.transform(
-            F.when(F.size(lines) >= RUN, F.sequence(F.lit(0), F.size(lines) - RUN)).otherwise(
-                F.array().cast("array<int>")
+        lambda lines: F.filter(
+            F.flatten(
+                F.transform(
+                    lines,
+                    lambda line, start: F.array(*[run(lines, start, n) for n in range(1, RUN + 1)]),
+                )
             ),
-            lambda start: run(lines, start),
+            lambda found: found.isNotNull(),
         ),
     )
 
 
 def repeated_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """``id``, ``version`` and ``removed``: the positions of each document's lines
-    that lie in a run of three or more seen before.
+    that lie in a run seen before, of three or more lines or 50 or more words.
 
     The smallest line hash of each run is its fingerprint: equal runs have equal
     ones, so only runs around a fingerprint that occurs elsewhere are compared
@@ -75,8 +85,9 @@ def repeated_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Delete from each document the runs of three or more lines that an earlier
-    document, or the same one further up, has as well. Adds ``n_removed``.
+    """Delete from each document the runs of lines that an earlier document, or
+    the same one further up, has as well. Adds ``n_removed``. A run has three or
+    more lines, or 50 or more words, so that a long passage in one line counts.
 
     Lines without text are left as they are and don't interrupt a run. Null and
     empty texts stay. Rows equal in id and text count as one document; ids may
