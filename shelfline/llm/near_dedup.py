@@ -21,7 +21,7 @@ MANTISSA = 10  # bits kept after the leading one of a bucket's smallest hash
 BAND = 4  # registers of 16 bits, read as one 64-bit number
 EMPTY = 0xFFFF
 NEIGHBOURS = 8  # next documents in a band's order with which each is compared first
-BLOCK = 1024  # documents of a large band group that one task compares at a time
+BLOCK = 1 << 18  # shingles and registers of a large band group in one block of it
 
 
 def shingle_sets(piece: Piece) -> Iterator[np.ndarray]:
@@ -208,7 +208,7 @@ def band_groups(signed: DataFrame) -> DataFrame:
     each such band, with the size ``n`` and a ``leader`` of its group."""
     width = BUCKETS // BAND
     following = {f"next_{i}": F.get("bands", (F.col("band") + i) % width) for i in (1, 2, 3)}
-    bands = signed.select("id", "bands", F.posexplode("bands").alias("band", "key"))
+    bands = signed.select("id", "n_shingles", "bands", F.posexplode("bands").alias("band", "key"))
     bands = bands.filter(F.col("key") != -1).withColumns(following).drop("bands")
     leaders = (
         bands.groupBy("band", "key")
@@ -226,7 +226,7 @@ def near_pairs(groups: DataFrame) -> DataFrame:
     every pair of a small group; large ones are dealt over many tasks.
     """
     order = ["band", "key", "next_1", "next_2", "next_3", "id"]
-    parts = F.when(F.col("n") > NEIGHBOURS + 1, F.ceil(F.col("n") / BLOCK)).otherwise(1)
+    parts = F.when(F.col("n") > NEIGHBOURS + 1, F.ceil(F.col("n") / 1024)).otherwise(1)
     near = (
         groups.repartition("band", "key", F.pmod(F.xxhash64("id"), parts))
         .sortWithinPartitions(*order)
@@ -237,52 +237,96 @@ def near_pairs(groups: DataFrame) -> DataFrame:
     return near.union(led).filter("a < b").distinct()
 
 
+def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingle set and the registers of each text."""
+    for batch in batches:
+        row = 0
+        for piece in pieces(batch.column("text")):
+            sets = list(shingle_sets(piece))
+            bands = signatures(sets).view(np.int64)
+            ends = np.cumsum([0, *map(len, sets)])
+            values = np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)
+            every = np.arange(len(sets) + 1) * bands.shape[1]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("id").slice(row, len(sets)),
+                    pa.ListArray.from_arrays(pa.array(every, pa.int32()), pa.array(bands.ravel())),
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values)),
+                ],
+                ["id", "bands", "shingles"],
+            )
+            row += len(sets)
+
+
+def _shared(own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each of the other sets has in common with a sorted one."""
+    values = np.concatenate(others)
+    found = own[np.minimum(np.searchsorted(own, values), len(own) - 1)] == values
+    starts = np.cumsum([0, *map(len, others[:-1])])
+    return np.add.reduceat(found, starts, dtype=np.int64)
+
+
 def _across(cell: pa.Table) -> pa.Table:
-    """Pairs of a probe and another document that may be similar and are not
-    connected yet."""
+    """Links between a probe and another document that are not connected yet."""
     cell = cell.combine_chunks()
-    probe = cell.column("probe").to_numpy()
-    ids, roots, sizes, minor = [cell.column(c).to_numpy() for c in ("id", "root", "n_shingles", "minor")]
+    ids, roots, minor, probe = [cell.column(c).to_numpy() for c in ("id", "root", "minor", "probe")]
+    band = cell.column("band")[0].as_py()
     signs = _registers(cell.column("bands").combine_chunks())
-    found = [np.zeros((2, 0), np.int64)]
-    for row in np.flatnonzero(probe):
+    keys = signs.view(np.int64)
+    shingles = cell.column("shingles").combine_chunks()
+    sizes = shingles.value_lengths().to_numpy().astype(np.int64)
+    sets = np.split(shingles.flatten().to_numpy().view(np.uint64), np.cumsum(sizes)[:-1])
+    links = [np.zeros((2, 0), np.int64)]
+    for row in np.flatnonzero(probe & (sizes > 0)):
         # Two probes meet twice, so one of both meetings is enough.
-        open_to = ~probe & (roots != roots[row]) & (~minor | (ids > ids[row])) & _sized(sizes, sizes[row])
-        at = np.flatnonzero(open_to)
+        once = ~probe & (~minor | (ids > ids[row]))
+        at = np.flatnonzero(once & (roots != roots[row]) & _sized(sizes, sizes[row]))
         at = at[may_be_similar(signs[at], signs[row], sizes[at], sizes[row])]
-        found.append(np.array([np.minimum(ids[at], ids[row]), np.maximum(ids[at], ids[row])]))
-    a, b = np.concatenate(found, axis=1)
+        # Pairs that agree in an earlier band as well are compared there.
+        agree = (keys[at] == keys[row]) & (keys[row] != -1)
+        at = at[agree[:, band] & ~agree[:, :band].any(axis=1)]
+        if len(at):
+            shared = _shared(sets[row], [sets[i] for i in at])
+            at = at[shared * 100 >= (sizes[at] + sizes[row] - shared) * round(SIMILARITY * 100)]
+            links.append(np.array([ids[at], np.full(len(at), ids[row])]))
+    a, b = np.concatenate(links, axis=1)
     return pa.table({"a": pa.array(a), "b": pa.array(b)})
 
 
-def remaining_pairs(groups: DataFrame, signed: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs of large groups that ``near_pairs`` may have passed over and that
-    still matter: similar by their registers, but not connected by now.
+def remaining_links(groups: DataFrame, texts: DataFrame, roots: DataFrame) -> DataFrame:
+    """Links in large groups that ``near_pairs`` may have passed over and that
+    still matter, because nothing else connects their documents.
 
     The documents outside a group's largest component are compared with all of
     the group, in blocks of bounded size, so a large group of copies costs one
-    comparison for each outsider and copy. Only promising pairs leave a task.
+    comparison for each outsider and copy. Only links leave a task.
     """
-    large = groups.filter(F.col("n") > NEIGHBOURS + 1).select("band", "key", "id")
+    large = groups.filter(F.col("n") > NEIGHBOURS + 1).select("band", "key", "id", "n_shingles")
     placed = large.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn(
         "root", F.coalesce("root", "id")
     )
     open_groups = (
         placed.groupBy("band", "key", "root")
-        .agg(F.count("*").alias("c"))
+        .agg(F.sum(F.col("n_shingles") + 2 * BUCKETS).alias("size"))
         .groupBy("band", "key")
-        .agg(F.max(F.struct("c", "root")).alias("main"), F.sum("c").alias("n"))
-        .filter("n > main.c")
+        .agg(F.max(F.struct("size", "root")).alias("main"), F.sum("size").alias("size"))
+        .filter("size > main.size")
         .select(
             "band", "key", F.col("main.root").alias("main"),
-            F.ceil(F.col("n") / BLOCK).alias("blocks"),
-            F.ceil((F.col("n") - F.col("main.c")) / BLOCK).alias("probe_blocks"),
+            F.ceil(F.col("size") / BLOCK).alias("blocks"),
+            F.ceil((F.col("size") - F.col("main.size")) / BLOCK).alias("probe_blocks"),
         )
     )
-    rows = (
+    rows = written(
         placed.join(open_groups, ["band", "key"])
         .withColumn("minor", F.col("root") != F.col("main"))
-        .join(signed.select("id", "n_shingles", "bands"), "id")
+        .drop("main", "n_shingles")
+        .distinct(),
+        "open",
+    )
+    members = texts.join(rows.select("id").distinct(), "id", "left_semi").select("id", "text")
+    sets = written(
+        members.mapInArrow(_shingled, "id long, bands array<long>, shingles array<long>"), "sets"
     )
 
     def own_block(blocks: str) -> Column:
@@ -291,7 +335,7 @@ def remaining_pairs(groups: DataFrame, signed: DataFrame, roots: DataFrame) -> D
     def every_block(blocks: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
 
-    columns = ["band", "key", "id", "root", "minor", "n_shingles", "bands"]
+    columns = ["band", "key", "id", "root", "minor"]
     everyone = rows.select(
         *columns, F.lit(False).alias("probe"),
         own_block("blocks").alias("block"), every_block("probe_blocks").alias("probe_block"),
@@ -300,8 +344,8 @@ def remaining_pairs(groups: DataFrame, signed: DataFrame, roots: DataFrame) -> D
         *columns, F.lit(True).alias("probe"),
         every_block("blocks").alias("block"), own_block("probe_blocks").alias("probe_block"),
     )
-    cells = everyone.union(probes).groupBy("band", "key", "block", "probe_block")
-    return cells.applyInArrow(_across, "a long, b long").distinct()
+    cells = everyone.union(probes).join(sets, "id").groupBy("band", "key", "block", "probe_block")
+    return written(cells.applyInArrow(_across, "a long, b long"), "late-links")
 
 
 def likely_pairs(pairs: DataFrame, signed: DataFrame) -> DataFrame:
@@ -346,7 +390,7 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     groups = band_groups(distinct)
     links = find_links(texts, likely_pairs(near_pairs(groups), distinct))
     roots = components(links.union(copies.filter("id <> first").select("first", "id")))
-    more = find_links(texts, remaining_pairs(groups, distinct, roots))
+    more = remaining_links(groups, texts, roots)
     roots = components(roots.toDF("a", "b").union(more).filter("a <> b"))
     return signed.join(roots, F.col("id") == F.col("node"), "left").select(
         "id", "n_shingles", F.coalesce("root", "id").alias("component_id"),
