@@ -20,7 +20,7 @@ BUCKET_BITS = 7
 MANTISSA = 10  # bits kept after the leading one of a bucket's smallest hash
 BAND = 4  # registers of 16 bits, read as one 64-bit number
 EMPTY = 0xFFFF
-NEIGHBOURS = 8  # next documents in a band's order with which each is compared first
+NEIGHBOURS = 3  # next documents in a band's order with which each is compared first
 BLOCK = 1 << 18  # shingles and registers of a large band group in one block of it
 
 
@@ -238,22 +238,19 @@ def near_pairs(groups: DataFrame) -> DataFrame:
 
 
 def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingle set and the registers of each text."""
+    """The shingle set of each text."""
     for batch in batches:
         row = 0
         for piece in pieces(batch.column("text")):
             sets = list(shingle_sets(piece))
-            bands = signatures(sets).view(np.int64)
             ends = np.cumsum([0, *map(len, sets)])
             values = np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)
-            every = np.arange(len(sets) + 1) * bands.shape[1]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id").slice(row, len(sets)),
-                    pa.ListArray.from_arrays(pa.array(every, pa.int32()), pa.array(bands.ravel())),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values)),
                 ],
-                ["id", "bands", "shingles"],
+                ["id", "shingles"],
             )
             row += len(sets)
 
@@ -269,17 +266,18 @@ def _shared(own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
 def _across(cell: pa.Table) -> pa.Table:
     """Links between a probe and another document that are not connected yet."""
     cell = cell.combine_chunks()
-    ids, roots, minor, probe = [cell.column(c).to_numpy() for c in ("id", "root", "minor", "probe")]
+    ids, roots = [cell.column(c).to_numpy() for c in ("id", "root")]
+    minor, probe, target = [cell.column(c).to_numpy() for c in ("minor", "probe", "target")]
     band = cell.column("band")[0].as_py()
-    signs = _registers(cell.column("bands").combine_chunks())
-    keys = signs.view(np.int64)
     shingles = cell.column("shingles").combine_chunks()
     sizes = shingles.value_lengths().to_numpy().astype(np.int64)
     sets = np.split(shingles.flatten().to_numpy().view(np.uint64), np.cumsum(sizes)[:-1])
+    signs = signatures(sets)
+    keys = signs.view(np.int64)
     links = [np.zeros((2, 0), np.int64)]
     for row in np.flatnonzero(probe & (sizes > 0)):
         # Two probes meet twice, so one of both meetings is enough.
-        once = ~probe & (~minor | (ids > ids[row]))
+        once = target & (~minor | (ids > ids[row]))
         at = np.flatnonzero(once & (roots != roots[row]) & _sized(sizes, sizes[row]))
         at = at[may_be_similar(signs[at], signs[row], sizes[at], sizes[row])]
         # Pairs that agree in an earlier band as well are compared there.
@@ -326,7 +324,7 @@ def remaining_links(groups: DataFrame, texts: DataFrame, roots: DataFrame) -> Da
     )
     members = texts.join(rows.select("id").distinct(), "id", "left_semi").select("id", "text")
     sets = written(
-        members.mapInArrow(_shingled, "id long, bands array<long>, shingles array<long>"), "sets"
+        members.mapInArrow(_shingled, "id long, shingles array<long>"), "sets"
     )
 
     def own_block(blocks: str) -> Column:
@@ -337,14 +335,19 @@ def remaining_links(groups: DataFrame, texts: DataFrame, roots: DataFrame) -> Da
 
     columns = ["band", "key", "id", "root", "minor"]
     everyone = rows.select(
-        *columns, F.lit(False).alias("probe"),
+        *columns, F.lit(False).alias("probe"), F.lit(True).alias("target"),
         own_block("blocks").alias("block"), every_block("probe_blocks").alias("probe_block"),
     )
     probes = rows.filter("minor").select(
-        *columns, F.lit(True).alias("probe"),
+        *columns, F.lit(True).alias("probe"), F.lit(False).alias("target"),
         every_block("blocks").alias("block"), own_block("probe_blocks").alias("probe_block"),
     )
-    cells = everyone.union(probes).join(sets, "id").groupBy("band", "key", "block", "probe_block")
+    cell = ["band", "key", "block", "probe_block"]
+    # A document with both parts in a cell is sent there once.
+    dealt = everyone.union(probes).groupBy(*cell, "id", "root", "minor").agg(
+        F.bool_or("probe").alias("probe"), F.bool_or("target").alias("target")
+    )
+    cells = dealt.join(sets, "id").groupBy(*cell)
     return written(cells.applyInArrow(_across, "a long, b long"), "late-links")
 
 
