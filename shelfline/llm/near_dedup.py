@@ -20,7 +20,7 @@ BUCKET_BITS = 7
 MANTISSA = 10  # bits kept after the leading one of a bucket's smallest hash
 BAND = 4  # registers of 16 bits, read as one 64-bit number
 EMPTY = 0xFFFF
-NEIGHBOURS = 3  # next documents in a band's order with which each is compared first
+NEIGHBOURS = 1  # next documents in a band's order with which each is compared first
 BLOCK = 1 << 18  # shingles and registers of a large band group in one block of it
 
 
