@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shelfline.llm.common import SPACES, let, words, written
 from shelfline.session import table
 
-RUN = 3  # lines that a repeated run has at least
-LONG = 50  # words with which a run of fewer lines counts as well
+RUN = 3  # lines that a repeated run of very short lines has at least
+WORDS = 5  # with which a run of fewer lines, or a single line, counts as well
 
 
 def _lines(text: Column) -> Column:
@@ -17,9 +17,10 @@ def _lines(text: Column) -> Column:
 
 
 def _runs(text: Column) -> Column:
-    """For every ``RUN`` consecutive lines with text, and every fewer with
-    ``LONG`` words: their positions, a hash of them all and the smallest hash of
-    a line, which is their fingerprint."""
+    """For every line of ``WORDS`` words, and around shorter lines every ``RUN``
+    consecutive lines with text and every fewer with ``WORDS`` words: their
+    positions, a hash of them all and the smallest hash of a line, which is their
+    fingerprint."""
     hashed = F.filter(
         F.transform(
             _lines(text),
@@ -42,7 +43,9 @@ def _runs(text: Column) -> Column:
         )
         enough = own[-1].isNotNull()
         if length < RUN:
-            enough = enough & (sum((line["words"] for line in own), F.lit(0)) >= LONG)
+            enough = enough & (sum((line["words"] for line in own), F.lit(0)) >= WORDS)
+        if length > 1:  # lines that count by themselves need no longer run
+            enough = enough & (F.least(*[line["words"] for line in own]) < WORDS)
         return F.when(enough, found)
 
     return let(
@@ -61,7 +64,7 @@ def _runs(text: Column) -> Column:
 
 def repeated_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """``id``, ``version`` and ``removed``: the positions of each document's lines
-    that lie in a run seen before, of three or more lines or 50 or more words.
+    that lie in a run seen before, of five or more words or three or more lines.
 
     The smallest line hash of each run is its fingerprint: equal runs have equal
     ones, so only runs around a fingerprint that occurs elsewhere are compared
@@ -86,8 +89,9 @@ def repeated_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Delete from each document the runs of lines that an earlier document, or
-    the same one further up, has as well. Adds ``n_removed``. A run has three or
-    more lines, or 50 or more words, so that a long passage in one line counts.
+    the same one further up, has as well. Adds ``n_removed``. A single line is a
+    run from five words on; shorter lines go only with repeated neighbours, as
+    two lines with five words or as three lines.
 
     Lines without text are left as they are and don't interrupt a run. Null and
     empty texts stay. Rows equal in id and text count as one document; ids may
