@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
 import numpy as np
@@ -31,32 +31,51 @@ ASIDE_NAMES = frozenset(
     "cookies disqus footer header menu modal nav navbar navigation newsletter notice popup promo "
     "related share sidebar social sponsored subscribe widget".split()
 )
+#: Elements before which an open paragraph ends, and those whose inside it doesn't reach.
+BLOCKS = frozenset(
+    "address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form "
+    "h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre search section summary table ul".split()
+)
+SCOPES = frozenset("applet button caption html marquee object table td template th".split())
 SMOOTHING = np.exp(-0.5 * np.arange(-2, 3) ** 2)  # Gaussian, over two lines each way
-MAIN_SHARE = 0.7  # of the content that an element must hold to be the article
+MAIN_SHARE = 0.7  # of the content that the article's element holds at least
 
 
 class PageLines(HTMLParser):
     """Cuts a page into lines of text while it is parsed: for each its text, the
-    tags met since the last line, and the element it stands in."""
+    tags met since the last line, the element it stands in, and how many of its
+    characters are links."""
 
     def __init__(self) -> None:
         super().__init__()
         self.parents, self.tags, self.skipped = [0], ["page"], [False]
         self.open, self.open_tags = [0], Counter()
         self.parts: list[str] = []
-        self.seen = 0
-        self.lines: list[tuple[str, int, int]] = []
+        self.seen = self.linked = 0
+        self.lines: list[tuple[str, int, int, int]] = []
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         self.parts = []
         if text:
-            self.lines.append((text, self.seen, self.open[-1]))
+            self.lines.append((text, self.seen, self.open[-1], self.linked))
             self.seen = 0
+        self.linked = 0
+
+    def close_element(self, tag: str) -> None:
+        while self.open_tags[tag]:
+            closed = self.tags[self.open.pop()]
+            self.open_tags[closed] -= 1
+            if closed == tag:
+                break
 
     def handle_starttag(self, tag, attrs) -> None:
         if tag not in INLINE:
             self.end_line()
+        if tag in BLOCKS and self.open_tags["p"]:
+            around = next(t for t in (self.tags[e] for e in reversed(self.open)) if t == "p" or t in SCOPES)
+            if around == "p":
+                self.close_element("p")
         self.seen += 1
         if tag in VOID:
             return
@@ -77,48 +96,51 @@ class PageLines(HTMLParser):
         if tag not in INLINE:
             self.end_line()
         self.seen += 1
-        while self.open_tags[tag]:
-            closed = self.tags[self.open.pop()]
-            self.open_tags[closed] -= 1
-            if closed == tag:
-                break
+        self.close_element(tag)
 
     def handle_data(self, data) -> None:
         if not self.skipped[self.open[-1]]:
             self.parts.append(data)
-
-
-def _main_element(page: PageLines, content: np.ndarray) -> int:
-    """The innermost element that holds most of the content; an article or main
-    element is taken whole."""
-    held, lines = [0] * len(page.tags), [0] * len(page.tags)
-    for (text, _, element), chosen in zip(page.lines, content):
-        held[element] += len(text) * bool(chosen)
-        lines[element] += 1
-    best: dict[int, int] = {}
-    for element in range(len(page.tags) - 1, 0, -1):
-        parent = page.parents[element]
-        held[parent] += held[element]
-        lines[parent] += lines[element]
-        if held[element] >= held[best.get(parent, element)]:
-            best[parent] = element
-    at = 0
-    while page.tags[at] not in ("article", "main"):
-        inner = best.get(at)
-        if inner is None or held[inner] < MAIN_SHARE * held[0]:
-            break
-        if lines[inner] < 2 and page.tags[inner] not in ("html", "body", "article", "main"):
-            break
-        at = inner
-    return at
+            self.linked += len(data) * bool(self.open_tags["a"])
+
+
+    def held(self, amounts: Iterable[int]) -> list[int]:
+        """The sum of an amount of each line, for every element with all inside it."""
+        sums = [0] * len(self.tags)
+        for (_, _, element, _), amount in zip(self.lines, amounts):
+            sums[element] += amount
+        for element in range(len(sums) - 1, 0, -1):
+            sums[self.parents[element]] += sums[element]
+        return sums
+
+    def inside(self, elements: Iterable[int]) -> list[bool]:
+        """For every element, whether it is one of these or within one."""
+        found = [False] * len(self.tags)
+        for element in elements:
+            found[element] = True
+        for element in range(1, len(found)):
+            found[element] = found[element] or found[self.parents[element]]
+        return found
+
+    def content(self) -> list[int]:
+        """The length of each line with much text for its tags, after smoothing
+        over its neighbours, and 0 for other lines."""
+        ratio = np.array([len(text) / max(1, tags) for text, tags, _, _ in self.lines])
+        weight = np.convolve(np.ones(len(ratio)), SMOOTHING)[2:-2]
+        smooth = np.convolve(ratio, SMOOTHING)[2:-2] / weight
+        dense = smooth >= min(smooth.std(), smooth.max())
+        return [len(line[0]) * bool(chosen) for line, chosen in zip(self.lines, dense)]
 
 
 def main_text(html: str) -> str:
     """The article of a page as one line of text.
 
-    Lines with much text for their tags, after smoothing over their neighbours,
-    are content; the element around them is the article. All its text is kept,
-    short lines too, except for parts such as menus, adverts and comments.
+    Lines with much text for their tags are content. An article or main element
+    with most of it is taken whole. On other pages the article is the smallest
+    element around all content, and the elements around that as long as they add
+    more text than links: headings and short introductions often stand there.
+    Lists of links beside the bulk of the text are left out, and so are parts
+    such as menus, adverts and comments.
     """
     page = PageLines()
     page.feed(html)
@@ -126,15 +148,26 @@ def main_text(html: str) -> str:
     page.end_line()
     if not page.lines:
         return ""
-    ratio = np.array([len(text) / max(1, tags) for text, tags, _ in page.lines])
-    weight = np.convolve(np.ones(len(ratio)), SMOOTHING)[2:-2]
-    smooth = np.convolve(ratio, SMOOTHING)[2:-2] / weight
-    main = _main_element(page, smooth >= min(smooth.std(), smooth.max()))
-    inside = [False] * len(page.tags)
-    inside[main] = True
-    for element in range(main + 1, len(page.tags)):
-        inside[element] = inside[page.parents[element]]
-    return " ".join(text for text, _, element in page.lines if inside[element])
+    content = page.content()
+    held = page.held(content)
+    around = [e for e in range(len(held)) if held[e] >= MAIN_SHARE * held[0]]
+    marked = next((e for e in around if page.tags[e] in ("article", "main")), None)
+    if marked is not None:
+        inside = page.inside([marked])
+        return " ".join(text for text, _, element, _ in page.lines if inside[element])
+    whole = max(e for e in around if held[e] == held[0])
+    sizes, links = page.held(len(line[0]) for line in page.lines), page.held(line[3] for line in page.lines)
+    while whole:
+        outer = page.parents[whole]
+        if 2 * (links[outer] - links[whole]) > sizes[outer] - sizes[whole]:
+            break
+        whole = outer
+    inside, bulk = page.inside([whole]), page.inside([around[-1]])
+    return " ".join(
+        text
+        for (text, _, element, linked), chosen in zip(page.lines, content)
+        if inside[element] and (bulk[element] or chosen or 2 * linked <= len(text))
+    )
 
 
 def _extract(html: str):
