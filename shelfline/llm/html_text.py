@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
@@ -25,7 +24,7 @@ ASIDE = frozenset(
     "aside button dialog footer form head header iframe menu nav noscript object script select "
     "style svg template textarea title".split()
 )
-#: Words in a class or id that mark such a part where the element doesn't.
+#: Classes and ids that mark such a part where the element doesn't.
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disqus footer header menu modal nav navbar navigation newsletter notice popup promo "
@@ -44,11 +43,12 @@ MAIN_SHARE = 0.7  # of the content that the article's element holds at least
 class PageLines(HTMLParser):
     """Cuts a page into lines of text while it is parsed: for each its text, the
     tags met since the last line, the element it stands in, and how many of its
-    characters are links."""
+    characters are links. ``named`` elements have the class or id of a side part."""
 
     def __init__(self) -> None:
         super().__init__()
         self.parents, self.tags, self.skipped = [0], ["page"], [False]
+        self.named: list[int] = []
         self.open, self.open_tags = [0], Counter()
         self.parts: list[str] = []
         self.seen = self.linked = 0
@@ -80,11 +80,12 @@ class PageLines(HTMLParser):
         if tag in VOID:
             return
         names = " ".join(v for k, v in attrs if k in ("class", "id") and v).lower()
-        aside = tag in ASIDE or not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+        if tag not in ("html", "body", "main", "article") and not ASIDE_NAMES.isdisjoint(names.split()):
+            self.named.append(len(self.tags))
         within = self.skipped[self.open[-1]]
         self.parents.append(self.open[-1])
         self.tags.append(tag)
-        self.skipped.append(within or (aside and tag not in ("html", "body", "main", "article")))
+        self.skipped.append(within or tag in ASIDE)
         self.open.append(len(self.tags) - 1)
         self.open_tags[tag] += 1
 
@@ -131,6 +132,22 @@ class PageLines(HTMLParser):
         dense = smooth >= min(smooth.std(), smooth.max())
         return [len(line[0]) * bool(chosen) for line, chosen in zip(self.lines, dense)]
 
+    def drop_named(self) -> None:
+        """Drop the lines of elements named as side parts, except for those that
+        hold most of the content of a page without an article elsewhere. Their
+        tags count for the next line."""
+        aside = self.inside(self.named)
+        marked = self.inside(e for e, tag in enumerate(self.tags) if tag in ("article", "main"))
+        if not any(marked[element] and not aside[element] for _, _, element, _ in self.lines):
+            held = self.held(self.content())
+            aside = self.inside(e for e in self.named if held[e] < MAIN_SHARE * held[0])
+        lines, self.lines, seen = self.lines, [], 0
+        for text, tags, element, linked in lines:
+            seen += tags
+            if not aside[element]:
+                self.lines.append((text, seen, element, linked))
+                seen = 0
+
 
 def main_text(html: str) -> str:
     """The article of a page as one line of text.
@@ -146,6 +163,8 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page.end_line()
+    if page.lines and page.named:
+        page.drop_named()
     if not page.lines:
         return ""
     content = page.content()
