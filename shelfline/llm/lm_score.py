@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm.common import written
-from shelfline.llm.tokens import VISIBLE, Piece, Words, find, mix, pieces
+from shelfline.llm.tokens import BASE, VISIBLE, Piece, Words, find, mix, pieces
 from shelfline.session import table
 
 ORDERS = (1, 2, 3, 5)  # bytes of context that each predictor sees
@@ -237,6 +237,29 @@ def _most_frequent(scores: DataFrame, limit: int) -> pa.Table:
     return scores.filter(F.col("met") >= F.lit(least)).select("hash", "score").toArrow().sort_by("hash")
 
 
+class Lookup:
+    """Finds grams in a sorted array. Most are met at once in a table by hash;
+    those that lost their place there to another are searched for."""
+
+    def __init__(self, known: np.ndarray):
+        self.known, self.shift = known, np.uint64(62 - len(known).bit_length())
+        self.places = np.zeros(1 << 64 - int(self.shift), np.int32)
+        self.places[self._slots(known)] = np.arange(len(known))
+
+    def _slots(self, grams: np.ndarray) -> np.ndarray:
+        return (grams.view(np.uint64) * np.uint64(BASE) >> self.shift).view(np.int64)
+
+    def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each gram stands, and whether it is there."""
+        if not len(self.known):
+            return find(self.known, grams)
+        at = self.places[self._slots(grams)]
+        there = self.known[at] == grams
+        others = np.flatnonzero(~there)
+        at[others], there[others] = find(self.known, grams[others])
+        return at, there
+
+
 def _score(known: np.ndarray, values: np.ndarray, grams: np.ndarray, gram_scores: np.ndarray) -> Callable:
     """Add up the scores of frequent words and grams; others are listed."""
 
@@ -245,6 +268,7 @@ def _score(known: np.ndarray, values: np.ndarray, grams: np.ndarray, gram_scores
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashes))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lookup = Lookup(grams)
         for batch in batches:
             for piece in pieces(batch.column("text")):
                 words, n = Words(piece, VISIBLE), len(piece)
@@ -253,10 +277,12 @@ def _score(known: np.ndarray, values: np.ndarray, grams: np.ndarray, gram_scores
                 sums = [np.bincount(words.row[common], v[at[common]], minlength=n) for v in values]
                 other_words = listed(hashes[~common], words.row[~common], n)
                 own_grams, firsts = byte_grams(piece, words)
-                at, common = find(grams, own_grams)
-                row = np.repeat(np.arange(n), np.diff(firsts))
-                sums.append(np.bincount(row[common], gram_scores[at[common]], minlength=n))
-                other_grams = listed(own_grams[~common], row[~common], n)
+                at, common = lookup.find(own_grams)
+                found = gram_scores[at] if len(grams) else np.zeros(len(at))
+                others = np.flatnonzero(~common)
+                found[others] = 0
+                sums.append(np.add.reduceat(found, firsts[:-1]))
+                other_grams = listed(own_grams[others], np.searchsorted(firsts, others, "right") - 1, n)
                 own = batch.slice(piece.first_row, n)
                 yield pa.RecordBatch.from_arrays(
                     [
