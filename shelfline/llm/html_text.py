@@ -28,7 +28,9 @@ ASIDE = frozenset(
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disqus footer header menu modal nav navbar navigation newsletter notice popup promo "
-    "related share sidebar social sponsored subscribe widget".split()
+    "related share sidebar social sponsored subscribe widget "
+    "comment-list comments-area cookie-banner cookie-notice left-sidebar main-menu main-nav nav-menu "
+    "related-posts right-sidebar share-buttons site-footer site-header site-nav social-share".split()
 )
 #: Elements before which an open paragraph ends, and those whose inside it doesn't reach.
 BLOCKS = frozenset(
