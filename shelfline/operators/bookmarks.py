@@ -1,17 +1,16 @@
 """ETL bookmarks: per-job context and last update time, read with a
 default, upserted from a table of updates, and used to resume a crawl load.
 
-The bookmark table is versioned: each change writes a new version folder
-(``<root>/version=<n>``) and readers take the latest, so an interrupted
-write never leaves a half-updated table.
+The bookmark table is versioned (see ``shelfline.operators.versions``), so an
+interrupted write never leaves a half-updated table.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.operators.versions import latest_version, write_version
 from shelfline.session import fresh_dir, parse_utc, table, utc_text
 
 DEFAULT_CONTEXT = "0"
@@ -51,38 +50,6 @@ def upsert_context(bookmarks: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def latest_version(spark: SparkSession, root: str) -> tuple[int, DataFrame | None]:
-    """The newest complete version and its number, -1 if there is none. Only a
-    missing or still empty folder counts as none; other errors are raised."""
-    try:
-        versions = spark.read.parquet(root).select("version").distinct().collect()
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return -1, None
-    if not versions:
-        return -1, None
-    v = max(r[0] for r in versions)
-    return v, spark.read.parquet(f"{root}/version={v}")
-
-
-def write_version(df: DataFrame, root: str) -> DataFrame:
-    """Write ``df`` as the next version of the table at ``root``. A folder that
-    a failed write left behind is passed over."""
-    spark = df.sparkSession
-    version = latest_version(spark, root)[0] + 1
-    while True:
-        path = f"{root}/version={version}"
-        try:
-            df.write.mode("errorifexists").parquet(path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_ALREADY_EXISTS":
-                raise
-            version += 1
-        else:
-            return spark.read.parquet(path)
-
-
 def upsert_context_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_dir(spark, "bookmarks")
     write_version(table(spark, tables_dir, "job_bookmarks"), root)
