@@ -148,10 +148,11 @@ SNAPSHOT_COLUMNS = (
 )
 
 
-def project_source(typed: DataFrame) -> DataFrame:
+def project_source(typed: DataFrame, *extra: str) -> DataFrame:
     """Cleaned listings in the published layout of the history table: all
     text, the sale price '0' when a source with sale prices shows none (and
-    NULL for a source without them), the own-brand label in ``comments``."""
+    NULL for a source without them), the own-brand label in ``comments``.
+    ``extra`` names further columns to keep."""
     has_discount = _profile_flag("has_discount")
     return typed.select(
         "source", "product_name", "match_key",
@@ -160,7 +161,7 @@ def project_source(typed: DataFrame) -> DataFrame:
         .alias("price_discount"),
         "size_text", _decimal_text(F.col("size_value")).alias("size_value"), "size_unit",
         F.col("pack_count").cast("string").alias("pack_count"), "dimension", "category", "department",
-        F.when(F.col("is_private_label"), F.lit(PRIVATE_LABEL_COMMENT)).alias("comments"),
+        F.when(F.col("is_private_label"), F.lit(PRIVATE_LABEL_COMMENT)).alias("comments"), *extra,
     )
 
 

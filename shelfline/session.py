@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 # Rows up to which a lookup side is broadcast; larger sides use a shuffle join.
 BROADCAST_MAX_ROWS = 200_000
 
+# Rows per output file of a partitioned table; a partition with more rows is
+# split over several files, written by several tasks.
+ROWS_PER_FILE = 500_000
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
@@ -47,14 +51,18 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a DataFrame over the cluster when it arrives in fewer
-    partitions than there are cores (a few large files or row groups).
+    """Round-robin a table scan over the cluster when its files are too few to
+    keep every core busy.
 
     Large inputs already split into many partitions pass through without
-    a shuffle.
+    a shuffle. Anything but a plain scan passes through as well: counting its
+    partitions would run it.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
+    steps = df._jdf.queryExecution().optimizedPlan().toString()
+    if any(step in steps for step in ("Join", "Aggregate", "Repartition", "Distinct", "Window", "MapInArrow")):
+        return df
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
@@ -68,6 +76,30 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     return df
 
 
+def dealt_by(df: DataFrame, keys: list[str], rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Deal rows over tasks before a write partitioned by ``keys``: all rows of
+    one partition go to one task, or to ``ceil(rows / rows_per_file)`` tasks if
+    there are more.
+
+    A first, cheap pass counts rows per partition over the key columns; the
+    result is broadcast behind a size check. Large partitions are split by a
+    hash of the whole row, so one hot partition cannot pin a single task, and a
+    retried task rewrites exactly the same rows.
+    """
+    splits = df.groupBy(*keys).agg(
+        F.greatest(F.lit(1), F.ceil(F.count("*") / F.lit(rows_per_file))).cast("int").alias("_splits")
+    )
+    side = small_side(splits.withColumnsRenamed({k: f"_of{k}" for k in keys}))
+    same = F.lit(True)
+    for key in keys:
+        same = same & F.col(key).eqNullSafe(F.col(f"_of{key}"))
+    salted = df.join(side, same, "left").withColumn(
+        "_salt", F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.col("_splits"))
+    )
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return salted.repartition(tasks, *keys, "_salt").select(*[f"`{c}`" for c in df.columns])
+
+
 def session_zone(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.session.timeZone")
 

@@ -10,20 +10,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
+from shelfline.functions.dates import zoned_text
 from shelfline.operators.audit import with_late_flag
-from shelfline.operators.tables import load_snapshot, read_table
+from shelfline.operators.conform import RAW_COLUMNS
+from shelfline.operators.tables import read_table
 from shelfline.plans.cleaning import SNAPSHOT_COLUMNS, clean_listings, project_source
-from shelfline.plans.ingest import pages_to_listings
-from shelfline.functions.dates import stamp_ingestion
-from shelfline.session import fresh_dir, table, utc_text
+from shelfline.plans.ingest import cut_numbered, pages_to_listings
+from shelfline.profiles import STAMP_ZONE
+from shelfline.session import dealt_by, fresh_dir, small_side, table, utc_wall
+from shelfline.sources.pages import base_url
 
 COUNT_KEYS = ("source", "run_id", "category")
 
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, pattern: str | None = None,
-                files_per_batch: int = 1) -> DataFrame:
+                files_per_batch: int = 1000) -> DataFrame:
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
@@ -81,24 +84,56 @@ def stream_category_counts_job(spark: SparkSession, tables_dir: str) -> DataFram
     return read_category_counts(spark, f"{root}/result")
 
 
+CRAWL = ("run_id", "listing_url")
+
+
 def run_page_ingest(
     pages: DataFrame, variant_pages: DataFrame, manifest: DataFrame, taxonomy: DataFrame,
     snapshot_path: str, checkpoint: str,
 ) -> None:
-    """Continuous ingest of archived pages into the snapshot table.  Each
-    micro-batch is stamped with its latest fetch time (fixed for a replayed
-    batch) and loaded with the anti-join load, so a replay appends nothing
-    twice.  The pages of one crawl are expected to arrive in one file."""
+    """Continuous ingest of archived pages into a snapshot table that holds one
+    partition for each crawl run.
+
+    Where a numbered listing ends is known only once its pages are there, and
+    they may come in any order and number of files. So each micro-batch keeps
+    its pages' raw listings and landing places beside the checkpoint, by run,
+    and then writes the runs it touched anew from all that has come of them.
+    The stamp is the run's latest fetch. The table is the same however the pages
+    are split into files, and replaying a batch changes nothing. Each page is
+    parsed once; runs without new pages aren't read.
+    """
+    seen = f"{checkpoint}-runs"
+
+    def keep(df: DataFrame, part: str, batch_id: int) -> None:
+        (dealt_by(df, ["run_id"]).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("run_id", "batch_id").parquet(f"{seen}/{part}"))
 
     def load(batch_pages: DataFrame, batch_id: int) -> None:
-        if batch_pages.isEmpty():
-            return
         spark = batch_pages.sparkSession
-        newest = batch_pages.agg(utc_text(F.max("fetched_at"), spark)).first()[0]
-        listings = pages_to_listings(batch_pages, variant_pages, manifest)
-        typed = clean_listings(listings, taxonomy)
-        out = stamp_ingestion(project_source(typed), newest).drop("ingested_at")
-        load_snapshot(out.select(*SNAPSHOT_COLUMNS, "ingestion_date"), snapshot_path)
+        runs = [r[0] for r in batch_pages.select("run_id").distinct().collect()]
+        if not runs:
+            return
+        placed = batch_pages.withColumn("listing_url", base_url(F.col("url")))
+        keep(placed.select(*CRAWL, "source", "page_no", "url", "final_url", "fetched_at"), "pages", batch_id)
+        listings = pages_to_listings(placed, variant_pages, manifest, ("listing_url", "page_no"))
+        keep(listings, "listings", batch_id)
+
+        def kept(part: str, like: DataFrame) -> DataFrame:
+            schema = StructType([*like.schema.fields, StructField("batch_id", LongType())])
+            return spark.read.schema(schema).parquet(f"{seen}/{part}").filter(F.col("run_id").isin(runs))
+
+        come = kept("pages", placed.select(*CRAWL, "source", "page_no", "url", "final_url", "fetched_at"))
+        numbers = cut_numbered(come).select("source", *CRAWL, "page_no").distinct()
+        latest = come.groupBy("run_id").agg(utc_wall(F.max("fetched_at"), spark).alias("_latest"))
+        whole = kept("listings", listings).join(numbers, ["source", *CRAWL, "page_no"], "left_semi")
+        cleaned = project_source(clean_listings(whole.select(*RAW_COLUMNS), taxonomy), "run_id")
+        stamped = cleaned.join(small_side(latest), "run_id").withColumn(
+            "ingestion_date", zoned_text(F.col("_latest"), STAMP_ZONE)
+        )
+        rows = stamped.select(*SNAPSHOT_COLUMNS, "ingestion_date", "run_id").distinct()
+        aside = fresh_dir(spark, "batch")
+        rows.write.parquet(aside)
+        (dealt_by(spark.read.parquet(aside), ["run_id"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(snapshot_path))
 
     q = (
         pages.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
@@ -115,4 +150,4 @@ def stream_ingest_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         pages, table(spark, tables_dir, "variant_pages"), table(spark, tables_dir, "category_manifest"),
         table(spark, tables_dir, "dept_taxonomy"), f"{root}/snapshot", f"{root}/checkpoint",
     )
-    return read_table(spark, f"{root}/snapshot")
+    return spark.read.parquet(f"{root}/snapshot").select(*SNAPSHOT_COLUMNS, "ingestion_date")
