@@ -2,7 +2,7 @@
 their own names) stated beside each job, keyed by job name."""
 
 from shelfline.operators import audit, bookmarks, conform, tables
-from shelfline.plans import cleaning, dates_jobs, reports
+from shelfline.plans import cleaning, dates_jobs, product_history, reports
 from shelfline.sources import pages, staged
 
 ORACLE_SQL = {
@@ -23,6 +23,11 @@ ORACLE_SQL = {
     "expand_days": dates_jobs.EXPAND_DAYS_SQL,
     "backfill_windows": dates_jobs.BACKFILL_WINDOWS_SQL,
     "backfill_windows_inclusive": dates_jobs.BACKFILL_WINDOWS_INCLUSIVE_SQL,
+    "merge_backfills": dates_jobs.MERGE_BACKFILLS_SQL,
+    "product_versions": product_history.PRODUCT_VERSIONS_SQL,
+    "check_sale_claims": product_history.CHECK_SALE_CLAIMS_SQL,
+    "pack_price_consistency": product_history.PACK_PRICE_CONSISTENCY_SQL,
+    "link_similar_products": product_history.LINK_SIMILAR_PRODUCTS_SQL,
     "convert_dates": dates_jobs.CONVERT_DATES_SQL,
     "stamp_ingestion": dates_jobs.STAMP_INGESTION_SQL,
     "read_context": bookmarks.READ_CONTEXT_SQL,
