@@ -5,7 +5,7 @@ the Parquet tables ``<tables_dir>/<name>.parquet``.
 """
 
 from shelfline.operators import audit, bookmarks, conform, extract, tables
-from shelfline.plans import cleaning, dates_jobs, ingest, product_history, quality, reports
+from shelfline.plans import cleaning, dates_jobs, ingest, polling, product_history, publishing, quality, reports
 from shelfline.sources import pages, responses, staged
 from shelfline.streaming import jobs as streaming
 
@@ -89,6 +89,8 @@ JOBS = {
     "promo_runs": reports.promo_runs_job,
     "price_outliers": reports.price_outliers_job,
     "attribute_coverage": quality.attribute_coverage_job,
+    "load_job_records": polling.load_job_records_job,
+    "publish_source_tables": publishing.publish_source_tables_job,
     "ingest_report": ingest.ingest_report_job,
     "merge_backfills": dates_jobs.merge_backfills_job,
     "product_versions": product_history.product_versions_job,

@@ -70,10 +70,12 @@ def attribute_stage(df: DataFrame) -> DataFrame:
     )
     # A label wins for sizes only when it holds a size with a known unit.
     label_sizes = F.exists(A.canonical_sizes(F.col("_l_sizes")), lambda z: z["unit"] != F.lit("FAILED"))
+    read = F.when(label_sizes, F.col("_l_sizes")).otherwise(F.col("_t_sizes"))
+    failed = F.filter(read, lambda size: A.canonical_unit(size["unit"]) == F.lit(A.FAILED_UNIT))
     df = (
-        df.withColumn("_frags", F.when(label_sizes, F.col("_l_frags")).otherwise(F.col("_t_frags")))
-        .withColumn("_canon", A.canonical_sizes(
-            F.when(label_sizes, F.col("_l_sizes")).otherwise(F.col("_t_sizes"))))
+        df.withColumn("failed_units", F.transform(failed, lambda size: size["unit"]))
+        .withColumn("_frags", F.when(label_sizes, F.col("_l_frags")).otherwise(F.col("_t_frags")))
+        .withColumn("_canon", A.canonical_sizes(read))
         .withColumn("_packs", F.when(F.col("_l_pack").isNotNull(), F.array(F.col("_l_pack")))
                     .otherwise(F.col("_t_packs")))
     )
@@ -109,8 +111,9 @@ def price_stage(df: DataFrame) -> DataFrame:
     )
 
 
-def clean_listings(raw: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """Typed, cleaned listings of any mix of sources (see ``TYPED_COLUMNS``)."""
+def clean_listings(raw: DataFrame, taxonomy: DataFrame, *extra: str) -> DataFrame:
+    """Typed, cleaned listings of any mix of sources (see ``TYPED_COLUMNS``).
+    ``extra`` names further columns of ``raw`` or of a stage to keep."""
     df = spread(drop_unnamed(normalize_missing(raw)))
     df = title_stage(df)
     df = attribute_stage(df)
@@ -118,7 +121,7 @@ def clean_listings(raw: DataFrame, taxonomy: DataFrame) -> DataFrame:
     df = price_stage(df)
     df = df.withColumn("origin", T.trim_ws(F.col("origin"))).withColumn("product_name", F.col("title"))
     df = map_departments(df, taxonomy)
-    return df.select(*TYPED_COLUMNS)
+    return df.select(*TYPED_COLUMNS, *extra)
 
 
 def _clean_source_job(source: str):
@@ -136,7 +139,7 @@ clean_promo_listings_job = _clean_source_job("L")
 clean_simple_listings_job = _clean_source_job("S")
 
 
-def _decimal_text(c: Column) -> Column:
+def decimal_text(c: Column) -> Column:
     """Decimal as text without trailing fractional zeros ('500.000' -> '500')."""
     s = c.cast("string")
     return F.regexp_replace(F.regexp_replace(s, r"(\.[0-9]*[1-9])0+$", "$1"), r"\.0+$", "")
@@ -159,7 +162,7 @@ def project_source(typed: DataFrame, *extra: str) -> DataFrame:
         F.col("price_original").cast("string").alias("price_original"),
         F.when(has_discount, F.coalesce(F.col("price_discount").cast("string"), F.lit("0")))
         .alias("price_discount"),
-        "size_text", _decimal_text(F.col("size_value")).alias("size_value"), "size_unit",
+        "size_text", decimal_text(F.col("size_value")).alias("size_value"), "size_unit",
         F.col("pack_count").cast("string").alias("pack_count"), "dimension", "category", "department",
         F.when(F.col("is_private_label"), F.lit(PRIVATE_LABEL_COMMENT)).alias("comments"), *extra,
     )

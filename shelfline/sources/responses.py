@@ -42,14 +42,15 @@ def record_present(r: Column) -> Column:
 
 def filter_live_responses(
     responses: DataFrame, record_field: str = "rows",
-    deadline: datetime = datetime(2024, 7, 1, tzinfo=timezone.utc),
+    deadline: datetime | None = datetime(2024, 7, 1, tzinfo=timezone.utc),
 ) -> DataFrame:
     """Responses whose body is a JSON object with a truthy result flag
     ('Result' when present, even as null, else 'result'; keys are
     case-sensitive), a record field that still holds data, and a fetch time
-    not after the deadline."""
+    not after the deadline, if there is one."""
     v = F.try_parse_json(F.col("body"))
-    df = responses.filter(F.col("fetched_at") <= F.lit(deadline)).withColumn("v", v)
+    in_time = F.lit(True) if deadline is None else F.col("fetched_at") <= F.lit(deadline)
+    df = responses.filter(in_time).withColumn("v", v)
     df = df.filter(F.coalesce(F.schema_of_variant("v").startswith("OBJECT"), F.lit(False)))
     upper = F.variant_get(F.col("v"), "$.Result", "variant")
     lower = F.variant_get(F.col("v"), "$.result", "variant")
