@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 import zlib
-from bisect import bisect_left, insort
+from array import array
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +25,7 @@ LENGTH = 4096  # tokens in a sequence
 END = 2  # token after each document
 POOL = 1 << 20  # tokens from which a task fills its sequences
 VOCABULARY = "word_bpe_49k.json"
-KNOWN_WORDS = 1 << 20  # words whose tokens a task remembers
+KNOWN_WORDS = 1 << 19  # words whose tokens a worker remembers
 TOGETHER = 200  # new words encoded in one call
 
 #: Bytes by what the tokenizer surely splits at: 0 white space, 1 ASCII letters, 2 ASCII
@@ -43,23 +46,35 @@ class WordTokens:
         words = self.tokenizer.get_vocab(with_added_tokens=False)
         self.last = np.zeros(max(words.values()) + 1, bool)  # tokens that end a word
         self.last[[i for word, i in words.items() if word.endswith("</w>")]] = True
-        self.known: dict[str, np.ndarray] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        #: The number of each known word; the ids of all of them, and where each one's end.
+        self.known: dict[str, int] = {}
+        self.ids, self.ends = array("I"), array("q", [0])
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _store(self, words: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        first = len(self.known)
+        self.known.update(zip(words, range(first, first + len(words))))
+        self.ends.frombytes((ends + len(self.ids)).tobytes())
+        self.ids.frombytes(ids.tobytes())
+
     def _learn(self, words: list[str]) -> None:
         plain = [word for word in words if word.isalpha()]
         rest = [word for word in words if not word.isalpha()]
         groups = [plain[i : i + TOGETHER] for i in range(0, len(plain), TOGETHER)]
-        for group, ids in zip(groups, self._encode([" ".join(group) for group in groups])):
-            ids = np.array(ids, np.uint32)
+        for group, found in zip(groups, self._encode([" ".join(group) for group in groups])):
+            ids = np.array(found, np.uint32)
             ends = np.flatnonzero(self.last[ids]) + 1
             if len(ends) == len(group):
-                self.known.update(zip(group, np.split(ids, ends[:-1])))
+                self._store(group, ids, ends)
             else:  # lower-casing has split a letter
                 rest.extend(group)
-        self.known.update((word, np.array(ids, np.uint32)) for word, ids in zip(rest, self._encode(rest)))
+        found = self._encode(rest)
+        self._store(rest, np.fromiter(chain.from_iterable(found), np.uint32), np.cumsum([*map(len, found)], dtype=np.int64))
 
     def __call__(self, piece: Piece) -> list[np.ndarray]:
         """The ids of each text of a piece."""
@@ -75,25 +90,28 @@ class WordTokens:
         edges = np.flatnonzero(edge)
         visible = after[edges[:-1]] > 0
         starts, ends = edges[:-1][visible], edges[1:][visible]
-        letters = piece.data[kind[1:-1] > 0]
         words = pa.LargeStringArray.from_buffers(
-            len(starts), pa.py_buffer(np.append(0, np.cumsum(ends - starts))), pa.py_buffer(letters)
+            len(starts), pa.py_buffer(np.append(0, np.cumsum(ends - starts))), pa.py_buffer(piece.data[kind[1:-1] > 0])
         ).dictionary_encode()
-        names = words.dictionary.to_pylist()
+        names = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
+            self._forget()
         self._learn([name for name in names if name not in self.known])
-        own = [self.known[name] for name in names]
-        sizes = np.array([len(ids) for ids in own], np.int64)
-        values = np.concatenate([np.zeros(0, np.uint32), *own])
-        at = words.indices.to_numpy()
-        counts = sizes[at]
+        numbers = np.fromiter(map(self.known.__getitem__, names), np.int64, len(names))
+        at = numbers[words.indices.to_numpy()]
+        known = np.frombuffer(self.ends, np.int64)
+        counts = known[at + 1] - known[at]
         total = np.append(0, np.cumsum(counts))
-        first = (np.cumsum(sizes) - sizes)[at] - total[:-1]
-        ids = values[np.arange(total[-1]) + np.repeat(first, counts)]
+        ids = np.frombuffer(self.ids, np.uint32)[np.arange(total[-1]) + np.repeat(known[at] - total[:-1], counts)]
         return np.split(ids, total[np.searchsorted(starts, piece.offsets[1:-1])])
 
 
+@lru_cache(maxsize=1)
+def word_tokens(path: str) -> WordTokens:
+    """One for all tasks of a Python worker, so that they share the known words."""
+    return WordTokens(path)
+
+
 def fill(capacity: int, lengths: Iterable[tuple[int, int]]) -> dict[int, int]:
     """How many pieces of each length come closest to a capacity without going
     beyond it; ``lengths`` gives the lengths and how many pieces there are.
@@ -155,7 +173,8 @@ class Pool:
         longest = self.lengths[-1]
         chosen = [self.take(longest, capacity)]
         room = capacity - chosen[0][3]
-        best = fill(room, [(n, len(self.by_length[n])) for n in reversed(self.lengths) if n <= room]) if room else {}
+        shorter = self.lengths[: bisect_right(self.lengths, room)]
+        best = fill(room, ((n, len(self.by_length[n])) for n in reversed(shorter)))
         for length, count in best.items():
             chosen.extend(self.take(length, length) for _ in range(count))
             room -= length * count
@@ -188,7 +207,7 @@ def _pack(path: str, length: int, end: int) -> Callable:
         )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, pool, id_type = WordTokens(path), Pool(), pa.int64()
+        encode, pool, id_type = word_tokens(path), Pool(), pa.int64()
         number = TaskContext.get().partitionId() << 40
         last = np.array([end], np.uint32)
         packed: list[tuple] = []
