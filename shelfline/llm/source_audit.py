@@ -68,13 +68,12 @@ def _vector_sums(texts: DataFrame) -> DataFrame:
     )
     model = vectorizer.fit(texts.select("terms").union(blank))
     names = pa.table({"index": pa.array(range(len(model.vocabulary)), pa.int32()), "name": model.vocabulary})
-    vector = F.unwrap_udt("vector")
+    vectors = model.transform(texts).select(*GROUP, F.unwrap_udt("vector").alias("vector"))
     sums = (
-        model.transform(texts)
-        .select(*GROUP, vector.getField("indices").alias("indices"), vector.getField("values").alias("values"))
-        .select(*GROUP, F.posexplode("indices").alias("at", "index"), "values")
+        vectors.select(*GROUP, F.inline(F.arrays_zip("vector.indices", "vector.values")))
+        .toDF(*GROUP, "index", "value")
         .groupBy(*GROUP, "index")
-        .agg(F.sum(F.get("values", "at").cast("long")).alias("count"))
+        .agg(F.sum(F.col("value").cast("long")).alias("count"))
     )
     return sums.join(spark.createDataFrame(names), "index").select(
         *GROUP, F.substring_index("name", " ", -1).alias("term"), "count"
