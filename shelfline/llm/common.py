@@ -35,16 +35,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 @contextmanager
-def _dropping_shuffles(spark: SparkSession):
-    before = spark.conf.get(CLEANUP, None)
-    spark.conf.set(CLEANUP, "true")
+def holding(spark: SparkSession, setting: str, value: str):
+    """Give a session setting another value for a while."""
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, value)
     try:
         yield
     finally:
         if before is None:
-            spark.conf.unset(CLEANUP)
+            spark.conf.unset(setting)
         else:
-            spark.conf.set(CLEANUP, before)
+            spark.conf.set(setting, before)
 
 
 def written(df: DataFrame, label: str) -> DataFrame:
@@ -53,7 +54,7 @@ def written(df: DataFrame, label: str) -> DataFrame:
     shuffle files behind it are dropped at once."""
     spark = df.sparkSession
     path = fresh_dir(spark, label)
-    with _dropping_shuffles(spark):
+    with holding(spark, CLEANUP, "true"):
         df.write.parquet(path)
     _made[path.rpartition("/")[2]] = path
     return spark.read.schema(df.schema).parquet(path)

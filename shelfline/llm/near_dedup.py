@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm.common import written
+from shelfline.llm.common import holding, written
 from shelfline.llm.tokens import VISIBLE, Piece, Words, combine, mix, pieces
 from shelfline.session import table
 
@@ -21,6 +21,7 @@ MANTISSA = 10  # bits kept after the leading one of a bucket's smallest hash
 BAND = 4  # registers of 16 bits, read as one 64-bit number
 EMPTY = 0xFFFF
 NEIGHBOURS = 1  # next documents in a band's order with which each is compared first
+TEXT_ROWS = 256  # pairs of texts that a task holds at a time
 BLOCK = 1 << 18  # shingles and registers of a large band group in one block of it
 
 
@@ -263,18 +264,11 @@ def _shared(own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
     return np.add.reduceat(found, starts, dtype=np.int64)
 
 
-def _across(cell: pa.Table) -> pa.Table:
-    """Links between a probe and another document that are not connected yet."""
-    cell = cell.combine_chunks()
-    ids, roots = [cell.column(c).to_numpy() for c in ("id", "root")]
-    minor, probe, target = [cell.column(c).to_numpy() for c in ("minor", "probe", "target")]
-    band = cell.column("band")[0].as_py()
-    shingles = cell.column("shingles").combine_chunks()
-    sizes = shingles.value_lengths().to_numpy().astype(np.int64)
-    sets = np.split(shingles.flatten().to_numpy().view(np.uint64), np.cumsum(sizes)[:-1])
-    signs = signatures(sets)
-    keys = signs.view(np.int64)
-    links = [np.zeros((2, 0), np.int64)]
+def _candidates(cell: pa.Table, keys: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """For each probe the other documents that may be similar and aren't
+    connected with it yet, by their bands of registers."""
+    ids, roots, minor, probe, target = [cell.column(c).to_numpy() for c in ("id", "root", "minor", "probe", "target")]
+    band, signs = cell.column("band")[0].as_py(), keys.view(np.uint16)
     for row in np.flatnonzero(probe & (sizes > 0)):
         # Two probes meet twice, so one of both meetings is enough.
         once = target & (~minor | (ids > ids[row]))
@@ -284,20 +278,44 @@ def _across(cell: pa.Table) -> pa.Table:
         agree = (keys[at] == keys[row]) & (keys[row] != -1)
         at = at[agree[:, band] & ~agree[:, :band].any(axis=1)]
         if len(at):
-            shared = _shared(sets[row], [sets[i] for i in at])
-            at = at[shared * 100 >= (sizes[at] + sizes[row] - shared) * round(SIMILARITY * 100)]
-            links.append(np.array([ids[at], np.full(len(at), ids[row])]))
+            yield row, at
+
+
+def _hopeful(cell: pa.Table) -> pa.Table:
+    """The documents of a cell that have a candidate, or are one."""
+    cell = cell.combine_chunks()
+    keys = cell.column("bands").combine_chunks().flatten().to_numpy().reshape(len(cell), -1)
+    found = np.zeros(len(cell), bool)
+    for row, at in _candidates(cell, keys, cell.column("n_shingles").to_numpy()):
+        found[row] = found[at] = True
+    return cell.filter(pa.array(found)).select(["band", "key", "id"])
+
+
+def _across(cell: pa.Table) -> pa.Table:
+    """Links between a probe and another document that are not connected yet."""
+    cell = cell.combine_chunks()
+    ids = cell.column("id").to_numpy()
+    shingles = cell.column("shingles").combine_chunks()
+    sizes = shingles.value_lengths().to_numpy().astype(np.int64)
+    sets = np.split(shingles.flatten().to_numpy().view(np.uint64), np.cumsum(sizes)[:-1])
+    links = [np.zeros((2, 0), np.int64)]
+    for row, at in _candidates(cell, signatures(sets).view(np.int64), sizes):
+        shared = _shared(sets[row], [sets[i] for i in at])
+        at = at[shared * 100 >= (sizes[at] + sizes[row] - shared) * round(SIMILARITY * 100)]
+        links.append(np.array([ids[at], np.full(len(at), ids[row])]))
     a, b = np.concatenate(links, axis=1)
     return pa.table({"a": pa.array(a), "b": pa.array(b)})
 
 
-def remaining_links(groups: DataFrame, texts: DataFrame, roots: DataFrame) -> DataFrame:
+def remaining_links(groups: DataFrame, texts: DataFrame, roots: DataFrame, signed: DataFrame) -> DataFrame:
     """Links in large groups that ``near_pairs`` may have passed over and that
     still matter, because nothing else connects their documents.
 
     The documents outside a group's largest component are compared with all of
     the group, in blocks of bounded size, so a large group of copies costs one
-    comparison for each outsider and copy. Only links leave a task.
+    comparison for each outsider and copy. Registers are compared first, and only
+    documents that may be similar to another one send their full sets. Only links
+    leave a task.
     """
     large = groups.filter(F.col("n") > NEIGHBOURS + 1).select("band", "key", "id", "n_shingles")
     placed = large.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn(
@@ -322,11 +340,6 @@ def remaining_links(groups: DataFrame, texts: DataFrame, roots: DataFrame) -> Da
         .distinct(),
         "open",
     )
-    members = texts.join(rows.select("id").distinct(), "id", "left_semi").select("id", "text")
-    sets = written(
-        members.mapInArrow(_shingled, "id long, shingles array<long>"), "sets"
-    )
-
     def own_block(blocks: str) -> Column:
         return F.pmod(F.xxhash64("id"), blocks)
 
@@ -347,7 +360,14 @@ def remaining_links(groups: DataFrame, texts: DataFrame, roots: DataFrame) -> Da
     dealt = everyone.union(probes).groupBy(*cell, "id", "root", "minor").agg(
         F.bool_or("probe").alias("probe"), F.bool_or("target").alias("target")
     )
-    cells = dealt.join(sets, "id").groupBy(*cell)
+    dealt = written(dealt, "cells")
+    registers_of = dealt.join(signed.select("id", "n_shingles", "bands"), "id")
+    hopeful = written(
+        registers_of.groupBy(*cell).applyInArrow(_hopeful, "band int, key long, id long").distinct(), "hopeful"
+    )
+    members = texts.join(hopeful.select("id").distinct(), "id", "left_semi").select("id", "text")
+    sets = written(members.mapInArrow(_shingled, "id long, shingles array<long>"), "sets")
+    cells = dealt.join(hopeful, ["band", "key", "id"], "left_semi").join(sets, "id").groupBy(*cell)
     return written(cells.applyInArrow(_across, "a long, b long"), "late-links")
 
 
@@ -365,9 +385,9 @@ def _side(df: DataFrame, name: str) -> DataFrame:
 def find_links(texts: DataFrame, likely: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     both = written(likely, "pairs").join(_side(texts, "b"), "b").join(_side(texts, "a"), "a")
-    return written(
-        both.sortWithinPartitions("a").mapInArrow(_similar, "a long, b long"), "similar"
-    )
+    similar = both.sortWithinPartitions("a").mapInArrow(_similar, "a long, b long")
+    with holding(texts.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXT_ROWS)):
+        return written(similar, "similar")
 
 
 def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -393,7 +413,7 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     groups = band_groups(distinct)
     links = find_links(texts, likely_pairs(near_pairs(groups), distinct))
     roots = components(links.union(copies.filter("id <> first").select("first", "id")))
-    more = remaining_links(groups, texts, roots)
+    more = remaining_links(groups, texts, roots, distinct)
     roots = components(roots.toDF("a", "b").union(more).filter("a <> b"))
     return signed.join(roots, F.col("id") == F.col("node"), "left").select(
         "id", "n_shingles", F.coalesce("root", "id").alias("component_id"),
