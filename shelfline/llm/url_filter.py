@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm.common import LOWER, UPPER
-from shelfline.session import table
+from shelfline.llm.common import LOWER, UPPER, written
+from shelfline.session import small_side, table
 
 #: Verdicts for a host with its subdomains, and for paths that begin alike.
 RULES = (
@@ -20,8 +20,9 @@ RULES = (
 )
 #: Second-level names below country codes under which domains are registered.
 SHARED_SUFFIXES = ("ac", "co", "com", "edu", "gov", "net", "org")
-MAX_BAD_SHARE = 0.5  # of a host's pages
+TIMES_WORSE = 2  # odds of a bad page on a blocked host, against those of all pages
 DEVIATIONS = 1.64  # of the posterior, between its mean and the bound
+SALTS = 8  # parts into which the pages of one host are dealt
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -70,49 +71,65 @@ def _shrunk(counts: DataFrame, key: str, prior: DataFrame, parent: str) -> DataF
         (F.col("weight") * F.col("mean") + F.col("bad")).alias("a"),
         (F.col("weight") * (1 - F.col("mean")) + F.col("n") - F.col("bad")).alias("b"),
     )
-    return posterior.withColumn("share", F.col("a") / (F.col("a") + F.col("b")))
+    return written(posterior.withColumn("share", F.col("a") / (F.col("a") + F.col("b"))), key)
 
 
 def host_reputation(pages: DataFrame) -> DataFrame:
-    """``host`` and ``bad_bound`` for a table with ``host`` and ``bad``: 1 or 0
-    for labelled pages, null for others.
+    """``host``, ``bad_bound`` and ``overall`` for a table with ``host`` and
+    ``bad``: 1 or 0 for labelled pages, null for others.
 
     A host's share of bad pages is drawn towards that of its registered domain,
     that one's towards its suffix's, and the suffix's towards the share of all
-    pages. ``bad_bound`` is a lower bound of the host's share: it is high only
-    where enough labelled pages say so.
+    pages, which is ``overall``. ``bad_bound`` is a lower bound of the host's
+    share: it is high only where enough labelled pages say so. Pages are counted
+    once; every later step works on a row per host or fewer.
     """
     domain, suffix = domain_and_suffix(F.col("host"))
-    counts = (
+    counts = written(
         pages.groupBy("host")
         .agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
-        .withColumns({"domain": domain, "suffix": suffix, "every": F.lit(0)})
+        .withColumns({"domain": domain, "suffix": suffix, "every": F.lit(0)}),
+        "hosts",
     )
     # One bad and one good page more than labelled keep the share off 0 and 1.
-    prior = counts.groupBy("every").agg(((F.sum("bad") + 1) / (F.sum("n") + 2)).alias("share"))
+    overall = counts.groupBy("every").agg(((F.sum("bad") + 1) / (F.sum("n") + 2)).alias("share"))
+    prior = overall
     for key, parent in (("suffix", "every"), ("domain", "suffix"), ("host", "domain")):
         prior = _shrunk(counts, key, prior, parent)
     total = F.col("a") + F.col("b")
     deviation = F.sqrt(F.col("a") * F.col("b") / (total * total * (total + 1)))
-    return prior.select("host", (F.col("share") - DEVIATIONS * deviation).alias("bad_bound"))
+    bound = prior.select("host", (F.col("share") - DEVIATIONS * deviation).alias("bad_bound"))
+    return bound.crossJoin(F.broadcast(overall.select(F.col("share").alias("overall"))))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to a table with ``url``
     and ``bad`` (1 or 0 for labelled pages, null for others).
 
-    The longest fitting rule decides. Without one, a page is blocked if the
-    lower bound of its host's share of bad pages is above one half. Pages with
-    a null URL, or one without ``://``, share the empty host.
+    The longest fitting rule decides. Without one, a page is blocked if its host
+    is worse than the rest: if even the lower bound of its share of bad pages
+    means ``TIMES_WORSE`` the odds of all pages. Pages with a null URL, or one
+    without ``://``, share the empty host. Repeated rows are judged alike, and an
+    empty table stays empty.
     """
     host, path = host_and_path(F.col("url"))
     placed = pages.withColumns({"host": host, "path": path})
     rule, decision = matching_rule(F.col("host"), F.col("path"), rules)
-    learned = F.when(F.col("bad_bound") > MAX_BAD_SHARE, "block").otherwise("allow")
+    odds = lambda share: F.col(share) / (1 - F.col(share))
+    worse = host_reputation(placed.select("host", "bad")).filter(
+        (F.col("bad_bound") > 0) & (odds("bad_bound") > TIMES_WORSE * odds("overall"))
+    )
+    dealt = written(worse.select(F.col("host").alias("_host")), "worse").withColumn(
+        "_part", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+    )
+    part = F.pmod(F.xxhash64("url"), F.lit(SALTS))
     return (
-        placed.join(host_reputation(placed), "host")
-        .withColumns({"rule": rule, "verdict": F.coalesce(decision, learned)})
-        .drop("bad_bound")
+        placed.join(small_side(dealt), (F.col("host") == F.col("_host")) & (part == F.col("_part")), "left")
+        .withColumns({
+            "rule": rule,
+            "verdict": F.coalesce(decision, F.when(F.col("_host").isNotNull(), "block").otherwise("allow")),
+        })
+        .drop("_host", "_part")
     )
 
 
