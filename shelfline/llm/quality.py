@@ -14,7 +14,8 @@ from shelfline.session import table
 
 WINDOW = 5  # words in a window that counts as repeated
 SYMBOLS = "#*$%&|<>"
-SAMPLE_ROWS = 2000
+SAMPLE_ROWS = 1000  # documents on which the rules are timed
+SAMPLE_CHARS = 20_000  # of the longest document among them
 
 
 def _lines(text: Column) -> Column:
@@ -166,8 +167,13 @@ def order_rules(
 ) -> list[Rule]:
     """The rules by rejections per second, most first, as measured on a sample
     of ``sample_rows`` rows. The order decides how much work the cascade saves,
-    never which documents it rejects."""
-    sample = docs.select(text).limit(sample_rows).persist()
+    never which documents it rejects.
+
+    The sample comes from the first partitions that fill it, without documents
+    beyond ``SAMPLE_CHARS``, so its size is bounded whatever the table's."""
+    short = F.coalesce(F.length(text), F.lit(0)) <= SAMPLE_CHARS
+    rows = docs.select(F.col(text).cast("string")).filter(short).take(sample_rows)
+    sample = docs.sparkSession.createDataFrame(rows, f"`{text}` string").persist()
     try:
         rows = max(1, sample.count())
         gain = {}
