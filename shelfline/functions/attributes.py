@@ -171,14 +171,14 @@ def pack_count(phrases: Column) -> Column:
 def strip_attributes(title: Column, remove_dimensions: Column) -> Column:
     """The title without its size and pack phrases.  Dimensions are removed
     too when ``remove_dimensions`` is true, otherwise kept in place."""
-    marked = F.regexp_replace(title, rf"(?s)^(.*?){DIMENSION_PATTERN}", "$1" + _DIM_MARK)
-    masked = mask_dimensions(marked)
-    masked = mask_sizes(masked)
+    masked = mask_sizes(F.regexp_replace(title, DIMENSION_PATTERN, _DIM_MARK))
     masked = F.regexp_replace(masked, PACK_PATTERN, " ")
-    dim = F.coalesce(dimension(title), F.lit(""))
-    restored = F.when(remove_dimensions, F.replace(masked, F.lit(_DIM_MARK), F.lit(" "))).otherwise(
-        F.replace(masked, F.lit(_DIM_MARK), dim)
+    dims = F.regexp_extract_all(title, F.lit(DIMENSION_PATTERN), F.lit(0))
+    between = F.split(masked, _DIM_MARK, -1)
+    in_place = F.array_join(
+        F.transform(between, lambda part, i: F.concat(part, F.coalesce(F.get(dims, i), F.lit("")))), ""
     )
+    restored = F.when(remove_dimensions, F.replace(masked, F.lit(_DIM_MARK), F.lit(" "))).otherwise(in_place)
     # Drop joiners left alone ('500g+1L' -> '+') and collapse spaces.
     restored = F.regexp_replace(restored, rf"(?<!\S)[+\x{{d7}}/&,-]+(?!\S)", " ")
     return collapse_ws(restored)

@@ -5,7 +5,10 @@ the Parquet tables ``<tables_dir>/<name>.parquet``.
 """
 
 from shelfline.operators import audit, bookmarks, conform, extract, tables
-from shelfline.plans import cleaning, dates_jobs, ingest, polling, product_history, publishing, quality, reports
+from shelfline.plans import (
+    cleaning, comparisons, dates_jobs, departments, ingest, markup, polling, product_history, publishing, quality,
+    reports, saved_extracts, typed_history,
+)
 from shelfline.sources import pages, responses, staged
 from shelfline.streaming import jobs as streaming
 
@@ -97,4 +100,10 @@ JOBS = {
     "check_sale_claims": product_history.check_sale_claims_job,
     "pack_price_consistency": product_history.pack_price_consistency_job,
     "link_similar_products": product_history.link_similar_products_job,
+    "listing_gaps": comparisons.listing_gaps_job,
+    "compare_retailer_prices": comparisons.compare_retailer_prices_job,
+    "type_history": typed_history.type_history_job,
+    "markup_drift": markup.markup_drift_job,
+    "suggest_departments": departments.suggest_departments_job,
+    "clean_saved_extracts": saved_extracts.clean_saved_extracts_job,
 }

@@ -2,7 +2,7 @@
 their own names) stated beside each job, keyed by job name."""
 
 from shelfline.operators import audit, bookmarks, conform, tables
-from shelfline.plans import cleaning, dates_jobs, product_history, reports
+from shelfline.plans import cleaning, comparisons, dates_jobs, product_history, reports, typed_history
 from shelfline.sources import pages, staged
 
 ORACLE_SQL = {
@@ -28,6 +28,9 @@ ORACLE_SQL = {
     "check_sale_claims": product_history.CHECK_SALE_CLAIMS_SQL,
     "pack_price_consistency": product_history.PACK_PRICE_CONSISTENCY_SQL,
     "link_similar_products": product_history.LINK_SIMILAR_PRODUCTS_SQL,
+    "listing_gaps": comparisons.LISTING_GAPS_SQL,
+    "compare_retailer_prices": comparisons.COMPARE_RETAILER_PRICES_SQL,
+    "type_history": typed_history.TYPE_HISTORY_SQL,
     "convert_dates": dates_jobs.CONVERT_DATES_SQL,
     "stamp_ingestion": dates_jobs.STAMP_INGESTION_SQL,
     "read_context": bookmarks.READ_CONTEXT_SQL,
