@@ -33,6 +33,14 @@ def file_stream(spark: SparkSession, folder: str, schema: StructType, pattern: s
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+    """Read one Parquet table ``<tables_dir>/<name>.parquet`` as a stream, be it
+    one file or a folder of files. Spark streams from a single file only if its
+    path is a pattern, so the ending is written as one."""
+    reader = spark.readStream.schema(table(spark, tables_dir, name).schema)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{tables_dir.rstrip('/')}/{name}.{{parquet}}")
+
+
 def category_counts_stream(listings: DataFrame) -> DataFrame:
     """Running rows and late rows per source, run and category."""
     return with_late_flag(listings).groupBy(*COUNT_KEYS).agg(
@@ -77,8 +85,7 @@ def compact_category_counts(spark: SparkSession, result_path: str, out_path: str
 
 
 def stream_category_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    schema = table(spark, tables_dir, "raw_listings").schema
-    stream = file_stream(spark, tables_dir, schema, "raw_listings.parquet")
+    stream = table_stream(spark, tables_dir, "raw_listings")
     root = fresh_dir(spark, "category_counts_stream")
     run_category_counts(stream, f"{root}/result", f"{root}/checkpoint")
     return read_category_counts(spark, f"{root}/result")

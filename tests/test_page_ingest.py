@@ -96,3 +96,13 @@ def test_only_the_latest_details_of_current_cards_are_parsed(spark, monkeypatch)
     urls = {r.product_url for r in cards.filter("has_variants").collect()}
     latest = details.filter(F.col("product_url").isin(urls)).select("product_url", "variant_pos").distinct().count()
     assert 0 < parsed[-1].count() == latest < details.count()
+
+
+def test_counts_of_a_table_of_several_files(spark):
+    rows = [("S", "run-20240502-S", "Tea", dt.datetime(2024, 5, day, 12, tzinfo=dt.timezone.utc)) for day in (1, 2, 2, 3)]
+    listings = spark.createDataFrame(rows, "source string, run_id string, category string, scraped_at timestamp")
+    root = fresh_dir(spark, "tables")
+    for files in (1, 3):
+        listings.repartition(files).write.parquet(f"{root}/{files}/raw_listings.parquet")
+        counts = streaming.stream_category_counts_job(spark, f"{root}/{files}")
+        assert [tuple(r) for r in counts.collect()] == [("S", "run-20240502-S", "Tea", 4, 1)]
