@@ -25,14 +25,6 @@ from shelfline.sources.pages import base_url
 COUNT_KEYS = ("source", "run_id", "category")
 
 
-def file_stream(spark: SparkSession, folder: str, schema: StructType, pattern: str | None = None,
-                files_per_batch: int = 1000) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    return reader.parquet(folder)
-
-
 def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """Read one Parquet table ``<tables_dir>/<name>.parquet`` as a stream, be it
     one file or a folder of files. Spark streams from a single file only if its
@@ -150,8 +142,7 @@ def run_page_ingest(
 
 
 def stream_ingest_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    schema = table(spark, tables_dir, "fetched_pages").schema
-    pages = file_stream(spark, tables_dir, schema, "fetched_pages.parquet")
+    pages = table_stream(spark, tables_dir, "fetched_pages")
     root = fresh_dir(spark, "page_ingest_stream")
     run_page_ingest(
         pages, table(spark, tables_dir, "variant_pages"), table(spark, tables_dir, "category_manifest"),

@@ -106,3 +106,15 @@ def test_counts_of_a_table_of_several_files(spark):
         listings.repartition(files).write.parquet(f"{root}/{files}/raw_listings.parquet")
         counts = streaming.stream_category_counts_job(spark, f"{root}/{files}")
         assert [tuple(r) for r in counts.collect()] == [("S", "run-20240502-S", "Tea", 4, 1)]
+
+
+def test_pages_of_a_table_of_several_files(spark, shop):
+    root = fresh_dir(spark, "tables")
+    for files in (1, 3):
+        tables = {"fetched_pages": spark.createDataFrame(crawl(), PAGES).repartition(files)}
+        tables |= zip(("variant_pages", "category_manifest", "dept_taxonomy"), shop)
+        for name, rows in tables.items():
+            rows.write.parquet(f"{root}/{files}/{name}.parquet")
+        loaded = streaming.stream_ingest_pages_job(spark, f"{root}/{files}").collect()
+        assert len(loaded) == 6
+        assert {row["product_name"] for row in loaded} == {"Green Tea 100g", "Mint Tea", "Black Tea", "Rose Tea"}
