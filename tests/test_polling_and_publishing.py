@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfline.operators.versions import latest_version, write_version
-from shelfline.plans import polling, publishing
+from shelfline.plans import cleaning, polling, publishing
 from shelfline.plans.product_history import VERSION_COLUMNS, apply_loads
 from shelfline.session import fresh_dir, table
 from shelfline.sources.staged import read_stage_folder
@@ -135,3 +135,20 @@ def test_versions_do_not_depend_on_how_loads_are_split(spark, until):
     assert set(map(tuple, parts.select(*VERSION_COLUMNS).collect())) == set(map(tuple, whole.collect()))
     again = apply_loads(root, history).select(*VERSION_COLUMNS)
     assert again.exceptAll(whole).count() == whole.exceptAll(again).count() == 0
+
+
+def test_a_large_file_of_listings_is_cleaned_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 10)
+    columns = {name: F.lit(None).cast("string") for name in ("price_discount", "size_label", "origin", "product_url")}
+    named = F.concat(F.lit("Green Tea "), F.col("id"))
+    raw = spark.range(400).select(
+        F.lit("S").alias("source"), F.lit("Tea").alias("category"), named.alias("product_name"),
+        F.lit("AED 2.00").alias("price_original"), F.lit("run-20240501-S").alias("run_id"),
+        F.current_timestamp().alias("scraped_at"), *[value.alias(name) for name, value in columns.items()],
+    )
+    path = fresh_dir(spark, "listings")
+    raw.coalesce(1).write.parquet(path)
+    taxonomy = spark.createDataFrame([("S", "Tea", "BEVERAGES")], "source string, category string, department string")
+    clean = cleaning.clean_listings(spark.read.parquet(path), taxonomy)
+    assert clean.select(F.spark_partition_id()).distinct().count() == 40
+    assert clean.select("product_name").distinct().count() == 400
