@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm.common import holding, written
-from shelfline.llm.tokens import VISIBLE, Piece, Words, combine, mix, pieces
+from shelfline.llm.tokens import BASE, VISIBLE, Piece, Words, combine, mix, pieces
 from shelfline.session import table
 
 SHINGLE = 5  # words
@@ -18,8 +18,9 @@ SIMILARITY = 0.75  # of two linked sets: shared shingles over all shingles
 BUCKETS = 128
 BUCKET_BITS = 7
 MANTISSA = 10  # bits kept after the leading one of a bucket's smallest hash
-BAND = 4  # registers of 16 bits, read as one 64-bit number
+BAND = 4  # buckets whose smallest hashes must all agree to bring two documents together
 EMPTY = 0xFFFF
+NO_HASH = np.uint64((1 << 64) - 1)  # the smallest hash of an empty bucket
 NEIGHBOURS = 1  # next documents in a band's order with which each is compared first
 TEXT_ROWS = 256  # pairs of texts that a task holds at a time
 BLOCK = 1 << 18  # shingles and registers of a large band group in one block of it
@@ -55,20 +56,47 @@ def registers(smallest: np.ndarray) -> np.ndarray:
 EDGES = np.arange(BUCKETS + 1, dtype=np.float64) * 2.0 ** (64 - BUCKET_BITS)
 
 
-def signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """The registers of each set, one row per set. The top bits of a hash choose
-    its bucket, which keeps the smallest of the other bits."""
+def smallest_hashes(sets: list[np.ndarray]) -> np.ndarray:
+    """The smallest hash of each set in each bucket, one row per set. The top
+    bits of a hash choose its bucket."""
     starts = EDGES[:-1].astype(np.uint64)
-    smallest = np.zeros((len(sets), BUCKETS), np.uint64)
-    filled = np.zeros((len(sets), BUCKETS), bool)
+    smallest = np.full((len(sets), BUCKETS), NO_HASH)
     for row, own in enumerate(sets):
-        if len(own):
-            first = np.searchsorted(own, starts)
-            filled[row, :-1] = first[1:] > first[:-1]
-            filled[row, -1] = first[-1] < len(own)
-            smallest[row] = own[np.minimum(first, len(own) - 1)]
+        first = np.searchsorted(own, starts)
+        filled = np.append(first[1:], len(own)) > first
+        smallest[row, filled] = own[first[filled]]
+    return smallest
+
+
+def signatures(smallest: np.ndarray) -> np.ndarray:
+    """The registers of each set, from its smallest hashes."""
     rest = smallest & np.uint64((1 << (64 - BUCKET_BITS)) - 1)
-    return np.where(filled, registers(rest), np.uint16(EMPTY))
+    return np.where(smallest == NO_HASH, np.uint16(EMPTY), registers(rest))
+
+
+#: For each bucket, all buckets in an order of its own.
+LENDERS = np.argsort(mix(np.arange(BUCKETS * BUCKETS, dtype=np.uint64)).reshape(BUCKETS, BUCKETS), axis=1)
+
+
+def band_keys(smallest: np.ndarray) -> np.ndarray:
+    """One number for the smallest hashes of each band; -1 for empty sets.
+
+    An empty bucket borrows the hash of another one, the first filled in an order
+    that is the same for all sets. So a band always takes four hashes to agree,
+    also between short texts, which leave most buckets empty.
+    """
+    lent = smallest.copy()
+    row, bucket = np.nonzero((smallest == NO_HASH) & (smallest != NO_HASH).any(axis=1, keepdims=True))
+    for turn in range(BUCKETS):
+        found = smallest[row, LENDERS[bucket, turn]]
+        lent[row, bucket] = found
+        row, bucket = row[found == NO_HASH], bucket[found == NO_HASH]
+        if not len(row):
+            break
+    keys = np.zeros((len(smallest), BUCKETS // BAND), np.uint64)
+    for i in range(BAND):
+        keys = keys * np.uint64(BASE) + lent[:, i::BAND]
+    return np.where(lent[:, ::BAND] == NO_HASH, NO_HASH, mix(keys)).view(np.int64)
 
 
 def estimate(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> tuple:
@@ -93,7 +121,8 @@ def _sign(text: str, id_column: str):
             row = 0
             for piece in pieces(batch.column(text)):
                 sets = list(shingle_sets(piece))
-                bands = signatures(sets).view(np.int64)
+                smallest = smallest_hashes(sets)
+                packed, bands = signatures(smallest).view(np.int64), band_keys(smallest)
                 whole = [
                     [own.sum(dtype=np.uint64), mix(own).sum(dtype=np.uint64)] for own in sets
                 ]
@@ -105,9 +134,10 @@ def _sign(text: str, id_column: str):
                         pa.array([len(own) for own in sets], pa.int64()),
                         pa.array(whole[:, 0]),
                         pa.array(whole[:, 1]),
+                        pa.ListArray.from_arrays(offsets, pa.array(packed.ravel())),
                         pa.ListArray.from_arrays(offsets, pa.array(bands.ravel())),
                     ],
-                    ["id", "n_shingles", "set_a", "set_b", "bands"],
+                    ["id", "n_shingles", "set_a", "set_b", "registers", "bands"],
                 )
                 row += len(sets)
 
@@ -115,7 +145,7 @@ def _sign(text: str, id_column: str):
 
 
 def _registers(column: pa.Array) -> np.ndarray:
-    """The registers of a column of bands."""
+    """The registers of a column that packs four into a number."""
     return column.flatten().to_numpy().view(np.uint16).reshape(len(column), BUCKETS)
 
 
@@ -135,7 +165,7 @@ def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs that may be similar."""
     for batch in batches:
         sizes = [batch.column(n).to_numpy() for n in ("n_a", "n_b")]
-        kept = may_be_similar(*[_registers(batch.column(c)) for c in ("bands_a", "bands_b")], *sizes)
+        kept = may_be_similar(*[_registers(batch.column(c)) for c in ("registers_a", "registers_b")], *sizes)
         yield batch.filter(pa.array(kept)).select(["a", "b"])
 
 
@@ -205,7 +235,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def band_groups(signed: DataFrame) -> DataFrame:
-    """Documents that agree with another one in a band of registers: a row for
+    """Documents that agree with another one in a band of buckets: a row for
     each such band, with the size ``n`` and a ``leader`` of its group."""
     width = BUCKETS // BAND
     following = {f"next_{i}": F.get("bands", (F.col("band") + i) % width) for i in (1, 2, 3)}
@@ -264,11 +294,13 @@ def _shared(own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
     return np.add.reduceat(found, starts, dtype=np.int64)
 
 
-def _candidates(cell: pa.Table, keys: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+def _candidates(
+    cell: pa.Table, signs: np.ndarray, keys: np.ndarray, sizes: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
     """For each probe the other documents that may be similar and aren't
-    connected with it yet, by their bands of registers."""
+    connected with it yet, by their registers and bands."""
     ids, roots, minor, probe, target = [cell.column(c).to_numpy() for c in ("id", "root", "minor", "probe", "target")]
-    band, signs = cell.column("band")[0].as_py(), keys.view(np.uint16)
+    band = cell.column("band")[0].as_py()
     for row in np.flatnonzero(probe & (sizes > 0)):
         # Two probes meet twice, so one of both meetings is enough.
         once = target & (~minor | (ids > ids[row]))
@@ -286,7 +318,8 @@ def _hopeful(cell: pa.Table) -> pa.Table:
     cell = cell.combine_chunks()
     keys = cell.column("bands").combine_chunks().flatten().to_numpy().reshape(len(cell), -1)
     found = np.zeros(len(cell), bool)
-    for row, at in _candidates(cell, keys, cell.column("n_shingles").to_numpy()):
+    signs = _registers(cell.column("registers").combine_chunks())
+    for row, at in _candidates(cell, signs, keys, cell.column("n_shingles").to_numpy()):
         found[row] = found[at] = True
     return cell.filter(pa.array(found)).select(["band", "key", "id"])
 
@@ -299,7 +332,8 @@ def _across(cell: pa.Table) -> pa.Table:
     sizes = shingles.value_lengths().to_numpy().astype(np.int64)
     sets = np.split(shingles.flatten().to_numpy().view(np.uint64), np.cumsum(sizes)[:-1])
     links = [np.zeros((2, 0), np.int64)]
-    for row, at in _candidates(cell, signatures(sets).view(np.int64), sizes):
+    smallest = smallest_hashes(sets)
+    for row, at in _candidates(cell, signatures(smallest), band_keys(smallest), sizes):
         shared = _shared(sets[row], [sets[i] for i in at])
         at = at[shared * 100 >= (sizes[at] + sizes[row] - shared) * round(SIMILARITY * 100)]
         links.append(np.array([ids[at], np.full(len(at), ids[row])]))
@@ -361,7 +395,7 @@ def remaining_links(groups: DataFrame, texts: DataFrame, roots: DataFrame, signe
         F.bool_or("probe").alias("probe"), F.bool_or("target").alias("target")
     )
     dealt = written(dealt, "cells")
-    registers_of = dealt.join(signed.select("id", "n_shingles", "bands"), "id")
+    registers_of = dealt.join(signed.select("id", "n_shingles", "registers", "bands"), "id")
     hopeful = written(
         registers_of.groupBy(*cell).applyInArrow(_hopeful, "band int, key long, id long").distinct(), "hopeful"
     )
@@ -373,7 +407,7 @@ def remaining_links(groups: DataFrame, texts: DataFrame, roots: DataFrame, signe
 
 def likely_pairs(pairs: DataFrame, signed: DataFrame) -> DataFrame:
     """The pairs that may be similar by their registers."""
-    signs = signed.select("id", F.col("n_shingles").alias("n"), "bands")
+    signs = signed.select("id", F.col("n_shingles").alias("n"), "registers")
     both = pairs.join(_side(signs, "a"), "a").join(_side(signs, "b"), "b")
     return both.mapInArrow(_promising, "a long, b long")
 
@@ -402,7 +436,7 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     an id can't be named, so it stays and has no group.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-    schema = "id long, n_shingles long, set_a long, set_b long, bands array<long>"
+    schema = "id long, n_shingles long, set_a long, set_b long, registers array<long>, bands array<long>"
     signed = written(texts.mapInArrow(_sign("text", "id"), schema), "signatures")
     named = signed.filter("id is not null and n_shingles > 0")
     equal = ["n_shingles", "set_a", "set_b"]
