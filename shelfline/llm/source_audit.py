@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,59 +21,103 @@ SCALE = 10**9  # probabilities are whole numbers of this fraction, plus one
 LEADING = 50  # terms listed for each source
 VOCABULARY = 1 << 20  # terms that one vectorizer holds, about
 SLICES = 256  # of all terms, one of which is counted to estimate their number
+WORDS_HELD = 1 << 21  # words that a task gathers before it lists their terms
 
 #: Bytes of words made of ASCII letters and all characters above ASCII.
 LETTERS = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])
 
 GROUP = ["lang", "source"]
+LISTS = "lang string, source string, times long, terms array<string>"
 
 
-def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The terms of each text, each with its language in front, so that one
-    vocabulary keeps the languages apart."""
+def _term_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lists of terms, each made from many texts, so that a word they repeat is
+    sent on a few times only."""
+    held, size = [], 0
     for batch in batches:
         for piece in pieces(batch.column("text")):
-            own = batch.slice(piece.first_row, len(piece))
             words = Words(piece, LETTERS)
             ends = np.cumsum(words.ends - words.starts)
             letters = words.folded[LETTERS[piece.data]]
             terms = pa.LargeStringArray.from_buffers(
                 len(ends), pa.py_buffer(np.append(0, ends)), pa.py_buffer(letters)
             )
-            langs = own.column("lang").take(pa.array(words.row)).cast(pa.large_string())
-            named = pc.binary_join_element_wise(langs, terms, pa.scalar(" ", pa.large_string())).cast(pa.string())
-            lists = pa.ListArray.from_arrays(pa.array(words.first, pa.int32()), named)
-            yield pa.RecordBatch.from_arrays([*map(own.column, GROUP), lists], [*GROUP, "terms"])
-
-
-def _parts(texts: DataFrame) -> int:
+            held.append((batch.slice(piece.first_row, len(piece)).select(GROUP), words.counts, terms))
+            size += max(len(terms), len(piece), len(piece.data) // 8)  # texts without words take room as well
+            if size >= WORDS_HELD:
+                yield from _lists(*zip(*held))
+                held, size = [], 0
+    if held:
+        yield from _lists(*zip(*held))
+
+
+def _lists(texts: tuple, counts: tuple, terms: tuple) -> Iterator[pa.RecordBatch]:
+    """The terms that a source uses ``times`` times in these texts and, without
+    a source, those that ``times`` texts of a language hold."""
+    lang, source = (
+        pa.chunked_array([own.column(n) for own in texts]).combine_chunks().dictionary_encode() for n in GROUP
+    )
+    words = pa.concat_arrays(terms).dictionary_encode()
+    n, n_sources = max(len(words.dictionary), 1), len(source.dictionary)
+    langs = lang.indices.to_numpy().astype(np.int64)
+    groups = langs * n_sources + source.indices.to_numpy()
+    row = np.repeat(np.arange(len(langs)), np.concatenate(counts))
+    word = words.indices.to_numpy()
+
+    def listed(keys: np.ndarray, of_lang: int, sources: pa.Array) -> pa.RecordBatch:
+        """A list for each group and number of times that its keys occur. Terms have
+        their language in front, so that one vocabulary keeps languages apart."""
+        used, times = np.unique(keys, return_counts=True)
+        order = np.lexsort((times, used // n))
+        group, own, times = used[order] // n, used[order] % n, times[order]
+        starts = np.flatnonzero((np.diff(group, prepend=-1) != 0) | (np.diff(times, prepend=0) != 0))
+        prefix = lang.dictionary.cast(pa.large_string()).take(pa.array(group // of_lang))
+        blank = pa.scalar(" ", pa.large_string())
+        named = pc.binary_join_element_wise(prefix, words.dictionary.take(pa.array(own)), blank)
+        first = group[starts]
+        return pa.RecordBatch.from_arrays(
+            [
+                lang.dictionary.take(pa.array(first // of_lang)), sources.take(pa.array(first % of_lang)),
+                pa.array(times[starts], pa.int64()),
+                pa.ListArray.from_arrays(pa.array(np.append(starts, len(own)), pa.int32()), named.cast(pa.string())),
+            ],
+            [*GROUP, "times", "terms"],
+        )
+
+    yield listed(groups[row] * n + word, n_sources, source.dictionary)
+    in_text, _ = np.unique(row * n + word, return_counts=True)
+    yield listed(langs[in_text // n] * n + in_text % n, 1, pa.nulls(1, pa.string()))
+
+
+def _parts(lists: DataFrame) -> int:
     """Into how many vocabularies of bounded size the terms are dealt. All
     occurrences of one term in ``SLICES`` are counted for it."""
-    terms = texts.select(F.explode("terms").alias("term"))
+    terms = lists.filter("source is not null").select("times", F.explode("terms").alias("term"))
     frequent = (
         terms.filter(F.pmod(F.xxhash64("term"), F.lit(SLICES)) == 0)
-        .groupBy("term").count().filter(F.col("count") >= MIN_DOCS).count()
+        .groupBy("term").agg(F.sum("times").alias("count")).filter(F.col("count") >= MIN_DOCS).count()
     )
     return 1 + frequent * SLICES // VOCABULARY
 
 
-def _vector_sums(texts: DataFrame) -> DataFrame:
+def _vector_sums(lists: DataFrame) -> DataFrame:
     """Sum the count vectors of the texts of each source: ``lang``, ``source``,
     ``term`` and ``count``, for the terms that enough texts hold."""
-    spark = texts.sparkSession
+    spark = lists.sparkSession
+    held = lists.filter("source is null").select("times", F.explode("terms").alias("term"))
+    frequent = held.groupBy("term").agg(F.sum("times").alias("texts")).filter(F.col("texts") >= MIN_DOCS)
     # A vocabulary can't be empty: this term, which no text has, is always in it.
-    blank = spark.range(MIN_DOCS).select(F.array(F.lit("")).alias("terms"))
-    vectorizer = CountVectorizer(
-        minDF=float(MIN_DOCS), vocabSize=2**31 - 1, inputCol="terms", outputCol="vector"
+    vocabulary = ["", *frequent.select("term").toArrow().column("term").to_pylist()]
+    model = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="vector")
+    names = pa.table({"index": pa.array(range(len(vocabulary)), pa.int32()), "name": vocabulary})
+    vectors = model.transform(lists.filter("source is not null")).select(
+        *GROUP, "times", F.unwrap_udt("vector").alias("vector")
     )
-    model = vectorizer.fit(texts.select("terms").union(blank))
-    names = pa.table({"index": pa.array(range(len(model.vocabulary)), pa.int32()), "name": model.vocabulary})
-    vectors = model.transform(texts).select(*GROUP, F.unwrap_udt("vector").alias("vector"))
     sums = (
-        vectors.select(*GROUP, F.inline(F.arrays_zip("vector.indices", "vector.values")))
-        .toDF(*GROUP, "index", "value")
+        vectors.select(*GROUP, "times", F.inline(F.arrays_zip("vector.indices", "vector.values")))
+        .toDF(*GROUP, "times", "index", "value")
         .groupBy(*GROUP, "index")
-        .agg(F.sum(F.col("value").cast("long")).alias("count"))
+        .agg(F.sum(F.col("value").cast("long") * F.col("times")).alias("count"))
     )
     return sums.join(spark.createDataFrame(names), "index").select(
         *GROUP, F.substring_index("name", " ", -1).alias("term"), "count"
@@ -83,14 +127,14 @@ def _vector_sums(texts: DataFrame) -> DataFrame:
 def count_terms(docs: DataFrame) -> DataFrame:
     """How often each source uses each term that at least ``MIN_DOCS`` texts of
     the language hold; ``docs`` has ``lang``, ``source`` and ``text``."""
-    texts = docs.mapInArrow(_terms, "lang string, source string, terms array<string>")
-    parts = _parts(texts)
+    lists = written(docs.select(*GROUP, "text").mapInArrow(_term_lists, LISTS), "term-lists")
+    parts = _parts(lists)
     sums = []
     for part in range(parts):
-        own = texts
+        own = lists
         if parts > 1:
             dealt = F.filter("terms", lambda term: F.pmod(F.xxhash64(term), F.lit(parts)) == part)
-            own = texts.withColumn("terms", dealt)
+            own = lists.withColumn("terms", dealt)
         sums.append(written(_vector_sums(own), "term-counts"))
     counts = sums[0]
     for more in sums[1:]:

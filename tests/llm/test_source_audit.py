@@ -4,6 +4,7 @@ import collections
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from shelfline.llm.source_audit import audit_sources, count_terms
@@ -70,5 +71,28 @@ def test_terms_are_dealt_over_several_vocabularies(spark, monkeypatch):
     assert sorted(map(tuple, count_terms(df).collect())) == whole
 
 
+@pytest.mark.parametrize("words_held", [1 << 21, 500])
+def test_repeated_words_are_sent_on_once(monkeypatch, words_held):
+    """Lists made from many texts have each word of a source once, with its count."""
+    monkeypatch.setattr(source_audit, "WORDS_HELD", words_held)
+    texts = [(f"one two two {'three' if i % 2 else ''}", "en", f"s{i % 2}") for i in range(1000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*texts)], ["text", "lang", "source"])
+    rows = [row for out in source_audit._term_lists([batch]) for row in out.to_pylist()]
+    counts = collections.Counter()
+    for row in rows:
+        for term in row["terms"]:
+            counts[row["source"], term] += row["times"]
+    s0, s1 = {"en one": 500, "en two": 1000}, {"en one": 500, "en two": 1000, "en three": 500}
+    held = {"en one": 1000, "en two": 1000, "en three": 500}
+    assert counts == {(s, t): n for s, own in (("s0", s0), ("s1", s1), (None, held)) for t, n in own.items()}
+    assert words_held == 500 or sum(len(row["terms"]) for row in rows) == 8
+
+
+def test_no_frequent_terms(spark):
+    docs = [("alone", "en", "s0"), ("here", "en", "s1"), ("7", "en", "s1")]
+    got = {tuple(r) for r in audit_sources(spark.createDataFrame(docs, "text string, lang string, source string")).collect()}
+    assert got == compare(docs)
+
+
 def test_empty_table(spark):
     assert audit_sources(spark.createDataFrame([], "text string, lang string, source string")).count() == 0
