@@ -93,6 +93,34 @@ def test_reload_replaces_the_whole_table(spark):
     assert stored("a") == (["A", "C"], [])
 
 
+def test_a_table_is_written_with_its_header_by_the_task_that_reads_it(spark):
+    root = fresh_dir(spark, "text_tables")
+    paths = [f"stage/{i}.tsv" for i in range(6)]
+    rows = [(p, n, line) for p in paths for n, line in enumerate(["A\tB", "1\t2", "3\t4"], 1)]
+    lines = spark.createDataFrame(rows, "path string, line_no int, line string").coalesce(1)
+    tables.load_replace(spark.createDataFrame([(p,) for p in paths], "path string"), lines, root)
+    stored = spark.read.schema(tables.TEXT_TABLES).parquet(root)
+    assert stored.count() == 18 and len(stored.inputFiles()) == 6
+
+
+def test_staged_files_with_odd_lines_load_as_far_as_they_can(spark):
+    root = fresh_dir(spark, "text_tables")
+    # Broken files made up for this test.
+    texts = {"twice": ["A\tB", "A\tB", "1\t2"], "null": ["A", None], "empty": [""], "headless": [], "zero": ["A", "1"]}
+    numbers = {"twice": [1, 1, 2], "zero": [1, 0]}
+    rows = [(f"stage/{name}", n, line) for name, text in texts.items()
+            for n, line in zip(numbers.get(name, [1, 2]), text)]
+    rows += [("stage/headless", 2, "1"), (None, 1, "A"), ("stage/unlisted", 1, "A")]
+    files = spark.createDataFrame([(f"stage/{name}",) for name in texts] + [(None,)], "path string")
+    status = tables.load_replace(files, spark.createDataFrame(rows, "path string, line_no int, line string"), root)
+    assert {(r.path[6:], tuple(r.columns), r.loaded, r.row_count) for r in status.collect()} == {
+        ("twice", ("A", "B"), True, 2), ("null", ("A",), False, 0), ("empty", ("",), True, 0),
+        ("headless", (), False, 0), ("zero", ("A",), True, 0)}
+    found = {name: tables.read_text_table(spark, root, f"stage/{name}") for name in [*texts, "unlisted"]}
+    assert {name: (t.columns, [tuple(r) for r in t.collect()]) for name, t in found.items() if t is not None} == {
+        "twice": (["A", "B"], [("1", "2")] * 2), "empty": ([""], []), "zero": (["A"], [])}
+
+
 def test_rows_without_a_stamp_load_once(spark):
     path = fresh_dir(spark, "history")
     batch = spark.createDataFrame([("a", None)], "A string, ingestion_date string")
